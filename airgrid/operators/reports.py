@@ -50,30 +50,44 @@ def regulatory_round(rules: Rules, c: Column) -> Column:
     return F.nullif(rounded(rules, c), F.lit(0.0))
 
 
-def classified(rules: Rules, df: DataFrame, basis: Column, period: str) -> DataFrame:
-    """Concentration in report units, rounded; its category and severity."""
-    out = df.select("batch_id", period, "station", "pollutant",
-                    rule_value(rules, F.col("pollutant"), "report_unit").alias("unit"),
+def with_category(rules: Rules, df: DataFrame, basis: Column) -> DataFrame:
+    """Add unit, concentration (report units, rounded, zero suppressed), category and severity
+    to every row; rows keep null concentrations."""
+    out = df.select("*", rule_value(rules, F.col("pollutant"), "report_unit").alias("unit"),
                     (basis / rule_value(rules, F.col("pollutant"), "divisor")).alias("_c"))
-    out = out.select("batch_id", period, "station", "pollutant", "unit",
+    out = out.select(*[c for c in out.columns if c != "_c"],
                      regulatory_round(rules, F.col("_c")).alias("concentration"))
-    out = out.where(F.col("concentration").isNotNull())
     cat = nom_category(rules, F.col("pollutant"), F.col("concentration"))
     return out.select("*", cat.alias("category")).select(
         "*", category_severity(rules, F.col("category")).alias("severity"))
 
 
+def classified(rules: Rules, df: DataFrame, basis: Column, period: str) -> DataFrame:
+    """Rows with a concentration, with its category and severity."""
+    keep = df.select("batch_id", period, "station", "pollutant", basis.alias("_basis"))
+    out = with_category(rules, keep, F.col("_basis")).where(F.col("concentration").isNotNull())
+    return out.drop("_basis")
+
+
 # ---- hourly ---------------------------------------------------------------
 
-def ica_hourly(rules: Rules, windowed: DataFrame) -> DataFrame:
+def ica_column(rules: Rules) -> Column:
     """Index of the trailing mean; the mean is converted to report units after averaging."""
-    c = F.col("ica_mean") / rule_value(rules, F.col("pollutant"), "divisor")
-    return (windowed.select("batch_id", "ts", "station", "pollutant", c.alias("_c"))
-            .select("batch_id", "ts", "station", "pollutant",
-                    ica_index(rules, F.col("pollutant"), F.col("_c")).alias("ica"))
+    return ica_index(rules, F.col("pollutant"), F.col("ica_mean") / rule_value(rules, F.col("pollutant"), "divisor"))
+
+
+def ica_hourly(rules: Rules, windowed: DataFrame) -> DataFrame:
+    return (windowed.select("batch_id", "ts", "station", "pollutant", ica_column(rules).alias("ica"))
             .where(F.col("ica").isNotNull()))
 
 
+def with_hourly_results(rules: Rules, windowed: DataFrame) -> DataFrame:
+    """Every grid row with its (nullable) index and category-report values."""
+    base = windowed.select("batch_id", "ts", "station", "pollutant", "k", ica_column(rules).alias("ica"),
+                           nom_hourly_basis(rules).alias("_basis"))
+    return with_category(rules, base, F.col("_basis")).drop("_basis")
+
+
 def nom_hourly_basis(rules: Rules) -> Column:
     kinds = {"hour": F.col("nom_value"), "mean8": F.col("mean8")}
     basis = {}
@@ -129,7 +143,6 @@ def nom_daily(rules: Rules, stats: DataFrame) -> DataFrame:
 def ica_daily(rules: Rules, stats: DataFrame) -> DataFrame:
     """Index of the daily mean (index mask); an index of 0 is dropped."""
     c = F.col("ica_mean") / rule_value(rules, F.col("pollutant"), "divisor")
-    ica = F.nullif(ica_index(rules, F.col("pollutant"), F.col("_c")), F.lit(0))
-    return (stats.select("batch_id", "day", "station", "pollutant", c.alias("_c"))
-            .select("batch_id", "day", "station", "pollutant", ica.alias("ica"))
+    ica = F.nullif(ica_index(rules, F.col("pollutant"), c), F.lit(0))
+    return (stats.select("batch_id", "day", "station", "pollutant", ica.alias("ica"))
             .where(F.col("ica").isNotNull()))

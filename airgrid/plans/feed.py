@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.operators import feed as feed_ops
-from airgrid.operators import reports
+from airgrid.operators import reports, rollups
 from airgrid.operators.grid import GRID_COLUMNS, hourly_grid
 from airgrid.operators.windows import nowcast as nowcast_rows
 from airgrid.operators.windows import rolling_mean as rolling_rows
 from airgrid.operators.windows import with_windows
 from airgrid.rules import Rules
+from airgrid.sources.tables import read_table
 from airgrid.sources.tables import readings as read_readings
 
 
@@ -69,10 +70,18 @@ class FeedPlan:
         return reports.ica_daily(self.rules, self.daily)
 
     @cached_property
-    def series_counts(self) -> DataFrame:
-        """Number of series (pollutants) each station has per batch, all-null ones included."""
-        return (self.clean.select("batch_id", "station", "pollutant").distinct()
-                .groupBy("batch_id", "station").agg(F.count(F.lit(1)).cast("int").alias("n_series")))
+    def results(self) -> DataFrame:
+        """Every grid hour with its nullable index and category-report values."""
+        return reports.with_hourly_results(self.rules, self.windowed)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """Series of the cleaned feed per batch, all-null ones included."""
+        return rollups.station_series(self.clean)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "zones")
 
 
 # ---- cleaning -------------------------------------------------------------
