@@ -27,19 +27,28 @@ class FeedPlan:
     """The shared stages of the feed reports, built lazily."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules | None = None,
-                 readings: DataFrame | None = None):
+                 readings: DataFrame | None = None, clean: DataFrame | None = None,
+                 bounds: DataFrame | None = None):
+        """`readings` defaults to the folder's feed. Other sources (decoded sheets, a stream's
+        stored state) pass their own cleaned rows and batch bounds instead."""
         self.spark = spark
         self.folder = folder
         self.rules = rules or Rules.from_tables(spark, folder)
-        self.readings = readings if readings is not None else read_readings(spark, folder)
+        self._readings = readings
+        self._clean = clean
+        self._bounds = bounds
+
+    @cached_property
+    def readings(self) -> DataFrame:
+        return self._readings if self._readings is not None else read_readings(self.spark, self.folder)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return feed_ops.clean_readings(self.readings, self.rules)
+        return self._clean if self._clean is not None else feed_ops.clean_readings(self.readings, self.rules)
 
     @cached_property
     def bounds(self) -> DataFrame:
-        return feed_ops.batch_bounds(self.readings)
+        return self._bounds if self._bounds is not None else feed_ops.batch_bounds(self.readings)
 
     @cached_property
     def grid(self) -> DataFrame:
