@@ -138,3 +138,50 @@ SELECT cat.batch_id, cat.ts, cat.station, cat.pollutant, cat.unit, cat.concentra
        k.severity
 FROM cat LEFT JOIN categories k ON k.category = cat.category
 """
+
+DAILY_PRELUDE = FEED_PRELUDE + """
+, daily AS (
+  SELECT batch_id, station, pollutant, CAST(ts AS DATE) AS day,
+         any_value(divisor) AS divisor, any_value(decimals) AS decimals, any_value(report_unit) AS report_unit,
+         count(ica_value) AS ic, sum(CAST(round(ica_value * 1000000) AS BIGINT)) AS isum,
+         count(nom_value) AS nc, sum(CAST(round(nom_value * 1000000) AS BIGINT)) AS nsum,
+         max(nom_value) AS maxv, max(mean8) AS max8
+  FROM nowc GROUP BY batch_id, station, pollutant, CAST(ts AS DATE)
+)
+"""
+
+ICA_DAILY = DAILY_PRELUDE + """
+, c AS (SELECT batch_id, day, station, pollutant, ((isum::DOUBLE / 1000000.0) / ic) / divisor AS c
+        FROM daily WHERE ic >= 18)
+SELECT batch_id, day, station, pollutant, ica FROM (
+  SELECT c.*, CAST(round_even(((b.i_hi - b.i_lo)::DOUBLE / (b.c_hi - b.c_lo)) * (c.c - b.c_lo) + b.i_lo, 0)
+                   AS INTEGER) AS ica,
+         row_number() OVER (PARTITION BY c.batch_id, c.station, c.pollutant, c.day ORDER BY b.band_no) AS rn
+  FROM c JOIN ica_bands b ON b.pollutant = c.pollutant AND c.c >= b.c_lo AND c.c <= b.c_hi
+) WHERE rn = 1 AND ica <> 0
+"""
+
+NOM_DAILY = DAILY_PRELUDE + f"""
+, basis AS (
+  SELECT batch_id, day, station, pollutant, report_unit, decimals,
+         CASE WHEN pollutant IN ('O3', 'NO2', 'SO2') THEN maxv
+              WHEN pollutant = 'CO' THEN max8
+              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN (nsum::DOUBLE / 1000000.0) / nc END
+         / divisor AS c
+  FROM daily
+),
+conc AS (
+  SELECT batch_id, day, station, pollutant, report_unit AS unit, nullif({_rounded('c')}, 0) AS concentration
+  FROM basis WHERE c IS NOT NULL
+),
+cat AS (
+  SELECT c.*, (SELECT b.category FROM nom_bands b WHERE b.pollutant = c.pollutant
+               AND ((c.concentration > b.lo AND c.concentration <= b.hi)
+                    OR (b.band_no = (SELECT min(band_no) FROM nom_bands x WHERE x.pollutant = c.pollutant)
+                        AND c.concentration = 0))
+               ORDER BY b.band_no LIMIT 1) AS category
+  FROM conc c WHERE concentration IS NOT NULL
+)
+SELECT cat.batch_id, cat.day, cat.station, cat.pollutant, cat.unit, cat.concentration, cat.category, k.severity
+FROM cat LEFT JOIN categories k ON k.category = cat.category
+"""
