@@ -127,11 +127,12 @@ class Rules:
     def from_tables(cls, spark: SparkSession, path: str, coverage: float = DEFAULT_COVERAGE) -> "Rules":
         """Read the five rule tables of a table folder (`<path>/<name>.parquet`)."""
         def rows(name: str, cols: str) -> list:
-            df = spark.read.parquet(f"{path}/{name}.parquet").selectExpr(*cols.split(",")).distinct()
+            df = spark.read.parquet(f"{path}/{name}.parquet").selectExpr(*cols.split(","))
             got = df.limit(MAX_RULE_ROWS + 1).collect()
             if len(got) > MAX_RULE_ROWS:
                 raise ValueError(f"rule table {name} has more than {MAX_RULE_ROWS} rows")
-            return got
+            # Repeated rows are copies; keep one of each, in a stable order.
+            return sorted(set(tuple(r) for r in got), key=repr)
 
         pollutants = tuple(
             PollutantRule(r[0], r[1], r[2], float(r[3]), int(r[4]), int(r[5]),
