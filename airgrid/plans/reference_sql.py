@@ -185,3 +185,51 @@ cat AS (
 SELECT cat.batch_id, cat.day, cat.station, cat.pollutant, cat.unit, cat.concentration, cat.category, k.severity
 FROM cat LEFT JOIN categories k ON k.category = cat.category
 """
+
+CLEAN_READINGS = FEED_PRELUDE + "SELECT batch_id, station, pollutant, unit, ts, value, valid, msg_id FROM clean"
+
+MASKED_READINGS = FEED_PRELUDE + "SELECT batch_id, station, pollutant, ts, ica_value, nom_value FROM masked"
+
+HOURLY_GRID = FEED_PRELUDE + """
+SELECT batch_id, station, pollutant, ts, ica_value, nom_value, filled FROM grid
+"""
+
+ROLLING_MEAN = FEED_PRELUDE + """
+SELECT batch_id, station, pollutant, ts, ica_mean AS mean, CAST(ica_n AS INTEGER) AS n_values
+FROM nowc WHERE ica_mean IS NOT NULL
+"""
+
+NOWCAST = FEED_PRELUDE + """
+SELECT batch_id, station, pollutant, ts, wt AS weight, nowcast FROM nowc WHERE nowcast IS NOT NULL
+"""
+
+DAILY_MEAN = DAILY_PRELUDE + """
+SELECT batch_id, station, pollutant, day,
+       CASE WHEN ic >= 18 THEN (isum::DOUBLE / 1000000.0) / ic END AS ica_mean,
+       CASE WHEN nc >= 18 THEN (nsum::DOUBLE / 1000000.0) / nc END AS nom_mean
+FROM daily WHERE ic >= 18 OR nc >= 18
+"""
+
+DAILY_MAX = DAILY_PRELUDE + """
+SELECT batch_id, station, pollutant, day, maxv AS max_value FROM daily
+WHERE pollutant IN ('O3', 'NO2', 'SO2') AND maxv IS NOT NULL
+"""
+
+DAILY_MAX_ROLLING = DAILY_PRELUDE + """
+SELECT batch_id, station, pollutant, day, max8 AS max_mean FROM daily WHERE pollutant = 'CO' AND max8 IS NOT NULL
+"""
+
+SERIES_COVERAGE_DAILY = FEED_PRELUDE + """
+SELECT batch_id, station, pollutant, CAST(ts AS DATE) AS day, CAST(count(*) AS INTEGER) AS grid_hours,
+       CAST(count(ica_value) AS INTEGER) AS index_hours, CAST(count(nom_value) AS INTEGER) AS category_hours,
+       count(ica_value) >= 18 AS index_ok, count(nom_value) >= 18 AS category_ok
+FROM grid GROUP BY batch_id, station, pollutant, CAST(ts AS DATE)
+"""
+
+NETWORK_WORST = NOM_HOURLY.replace("SELECT cat.batch_id, cat.ts", ", rep AS (SELECT cat.batch_id, cat.ts", 1) + """
+)
+SELECT r.batch_id, r.ts, k.category, r.severity, r.n_series
+FROM (SELECT batch_id, ts, max(severity) AS severity, count(*) AS n_series FROM rep
+      WHERE category IS NOT NULL GROUP BY batch_id, ts) r
+JOIN categories k ON k.severity = r.severity
+"""

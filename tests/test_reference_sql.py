@@ -4,7 +4,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from airgrid.plans import feed, reference_sql
+from airgrid.plans import feed, reference_sql, rollups
 
 TABLES = ["readings", "pollutant_rules", "ica_bands", "nom_bands", "categories"]
 
@@ -29,8 +29,13 @@ def _same(spark_df, con, sql, key):
         assert same.all(), (c, a[~same].head(), b[~same].head())
 
 
-@pytest.mark.parametrize("name,job", [("ICA_HOURLY", feed.ica_hourly), ("NOM_HOURLY", feed.nom_hourly),
-                                      ("ICA_DAILY", feed.ica_daily), ("NOM_DAILY", feed.nom_daily)])
+@pytest.mark.parametrize("name,job", [
+    ("ICA_HOURLY", feed.ica_hourly), ("NOM_HOURLY", feed.nom_hourly), ("ICA_DAILY", feed.ica_daily),
+    ("NOM_DAILY", feed.nom_daily), ("CLEAN_READINGS", feed.clean_readings),
+    ("MASKED_READINGS", feed.masked_readings), ("HOURLY_GRID", feed.hourly_grid_query),
+    ("ROLLING_MEAN", feed.rolling_mean), ("NOWCAST", feed.nowcast), ("DAILY_MEAN", feed.daily_mean),
+    ("DAILY_MAX", feed.daily_max), ("DAILY_MAX_ROLLING", feed.daily_max_rolling),
+    ("SERIES_COVERAGE_DAILY", feed.series_coverage_daily), ("NETWORK_WORST", rollups.network_worst)])
 def test_report_matches_reference(spark, sf001, duck, name, job):
     df = job(spark, sf001)
     key = [c for c in ("batch_id", "station", "pollutant", "ts", "day") if c in df.columns]
