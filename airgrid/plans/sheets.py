@@ -103,13 +103,14 @@ def _sheet_report(spark: SparkSession, folder: str, report: str, extra=None) ->
     rows = getattr(plan, report)
     period = "ts" if report.endswith("hourly") else "day"
     target = f"{out}/{report}"
+    # Reports are written by month; a daily report also carries its day as yyyy-MM-dd text.
+    month = F.date_format(F.col(period), "yyyy-MM")
     if period == "day":
-        (rows.withColumn("day", F.date_format("day", "yyyy-MM-dd")).write.mode("overwrite")
-         .partitionBy("day").parquet(target))
-        written = spark.read.parquet(target).withColumn("day", F.to_date("day"))
+        out_rows = rows.withColumn("day_text", F.date_format("day", "yyyy-MM-dd"))
     else:
-        rows.withColumn("date", F.to_date("ts")).write.mode("overwrite").partitionBy("date").parquet(target)
-        written = spark.read.parquet(target).drop("date")
+        out_rows = rows
+    out_rows.withColumn("month", month).repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
+    written = spark.read.parquet(target).drop("month")
     if extra is not None:
         extra(plan, out)
     return written.select(*rows.columns)
