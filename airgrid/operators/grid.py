@@ -20,13 +20,20 @@ from airgrid.rules import Rules
 GRID_COLUMNS = ["batch_id", "station", "pollutant", "ts", "ica_value", "nom_value", "filled"]
 
 
-def hourly_grid(clean: DataFrame, bounds: DataFrame) -> DataFrame:
+def hourly_grid(clean: DataFrame, bounds: DataFrame, bounds_broadcast: bool = True) -> DataFrame:
     """Grid rows (batch_id, station, pollutant, ts, ica_value, nom_value, filled, k).
 
     `bounds` gives each batch's lo and hi; hours are lo + k hours up to hi.
     Readings off the grid (e.g. at :30 when lo is on the hour) keep their series
-    on the grid but give it no value. `k` is the hour's position in the batch."""
+    on the grid but give it no value. `k` is the hour's position in the batch.
+
+    The bounds join is meant to be a broadcast (see `sizing.checked_broadcast`).
+    When it is not, the join shuffles by batch alone; the readings are then
+    re-shuffled by series so a batch holding much of the data still spreads
+    over many tasks in the window stage."""
     m = clean.select(*SERIES, "ts", *mask_columns()).join(bounds, "batch_id")
+    if not bounds_broadcast:
+        m = m.repartition(*SERIES)
     sec = F.timestamp_diff("SECOND", F.col("lo"), F.col("ts"))
     m = m.select(*SERIES, "ts", "lo", "ica_value", "nom_value",
                  F.when(sec % 3600 == 0, F.floor(sec / 3600)).alias("k_at"),

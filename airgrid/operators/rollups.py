@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.bands import severity_category
+from airgrid.operators.sizing import checked_broadcast
 from airgrid.rules import MAX_RULE_ROWS, Rules
 
 
@@ -42,6 +43,7 @@ def station_worst(rules: Rules, report: DataFrame, series: DataFrame, period: st
     """Worst category per (batch, station, period) when at least ceil(0.75 N) of the station's
     N series have one."""
     n = series.groupBy("batch_id", "station").agg(F.count(F.lit(1)).cast("int").alias("n_series"))
+    n, _ = checked_broadcast(n)
     w = _worst(rules, report, ["batch_id", "station", period], counted="n_categorized")
     out = w.join(n, ["batch_id", "station"])
     need = F.ceil(F.col("n_series") * F.lit(rules.coverage))
@@ -60,6 +62,7 @@ def zone_worst(rules: Rules, report: DataFrame, series: DataFrame, zones: DataFr
     members = zone_members(zones)
     n = (series.join(members, "station")
          .groupBy("batch_id", "zone").agg(F.count(F.lit(1)).cast("int").alias("n_series")))
+    n, _ = checked_broadcast(n)
     w = _worst(rules, report.join(members, "station"), ["batch_id", "zone", period], counted="n_categorized")
     out = w.join(n, ["batch_id", "zone"])
     need = F.ceil(F.col("n_series") * F.lit(rules.coverage))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airgrid.operators import feed as feed_ops
 from airgrid.operators import reports, rollups
 from airgrid.operators.grid import GRID_COLUMNS, hourly_grid
+from airgrid.operators.sizing import checked_broadcast
 from airgrid.operators.windows import nowcast as nowcast_rows
 from airgrid.operators.windows import rolling_mean as rolling_rows
 from airgrid.operators.windows import with_windows
@@ -52,7 +53,8 @@ class FeedPlan:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return hourly_grid(self.clean, self.bounds)
+        bounds, small = checked_broadcast(self.bounds)
+        return hourly_grid(self.clean, bounds, small)
 
     @cached_property
     def windowed(self) -> DataFrame:

@@ -63,15 +63,16 @@ def _nonblank(c: Column) -> Column:
 
 
 def header_positions(headers: DataFrame) -> DataFrame:
-    """Adds `positions`: for each position p >= 1 whose trimmed header cell is neither empty nor
-    'Status', a struct of (pos, station, pollutant, unit); stations are not filled from neighbours."""
-    width = F.size("stations")
+    """Adds `columns`: for every position p >= 1 a struct of (pos, station, pollutant, unit), each
+    trimmed, null when empty; and `positions`: those whose station header is neither empty nor
+    'Status'. Stations are not filled from neighbours."""
+    width = F.greatest(F.size("stations"), F.size("pollutants"), F.size("units"))
     idx = F.when(width > 1, F.sequence(F.lit(1), width - 1)).otherwise(F.array().cast("array<int>"))
     entries = F.transform(idx, lambda p: F.struct(
         p.alias("pos"), _nonblank(F.get("stations", p)).alias("station"),
         _nonblank(F.get("pollutants", p)).alias("pollutant"), _nonblank(F.get("units", p)).alias("unit")))
-    kept = F.filter(entries, lambda e: e["station"].isNotNull() & (e["station"] != STATUS_HEADER))
-    return headers.select("*", kept.alias("positions"))
+    kept = F.filter("columns", lambda e: e["station"].isNotNull() & (e["station"] != STATUS_HEADER))
+    return headers.select("*", entries.alias("columns")).select("*", kept.alias("positions"))
 
 
 def data_rows(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
@@ -126,10 +127,12 @@ def timed_rows(data: DataFrame) -> DataFrame:
 
 
 def accepted_positions(rules: Rules) -> Column:
-    """Header positions of configured series; a repeated (station, pollutant) keeps its rightmost."""
+    """Positions whose (pollutant, unit) is a configured pair; a repeated (station, pollutant)
+    keeps its rightmost position."""
     pairs = [F.struct(F.lit(r.pollutant).alias("p"), F.lit(r.unit).alias("u")) for r in rules.pollutants]
-    ok = F.filter("positions", lambda e: F.struct(e["pollutant"].alias("p"), e["unit"].alias("u")).isin(*pairs))
-    return F.filter(ok, lambda e: ~F.exists(ok, lambda o: (o["station"] == e["station"])
+    ok = F.filter("columns", lambda e: F.coalesce(
+        F.struct(e["pollutant"].alias("p"), e["unit"].alias("u")).isin(*pairs), F.lit(False)))
+    return F.filter(ok, lambda e: ~F.exists(ok, lambda o: o["station"].eqNullSafe(e["station"])
                                             & (o["pollutant"] == e["pollutant"]) & (o["pos"] > e["pos"])))
 
 
