@@ -10,7 +10,7 @@ from airgrid.functions.text import utrim
 # d/M/yyyy with an optional H:mm, day first.
 DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( ([0-9]{1,2}):([0-9]{2}))?$"
 # yyyy-MM-dd HH:mm with optional seconds.
-ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
 MIDNIGHT_TEXT = "24:00"
 
 
@@ -29,8 +29,10 @@ def parse_logger_time(text: Column) -> Column:
     iso = F.try_make_timestamp_ntz(
         _int(t, ISO, 1), _int(t, ISO, 2), _int(t, ISO, 3), _int(t, ISO, 4), _int(t, ISO, 5),
         F.coalesce(_int(t, ISO, 7), F.lit(0)))
+    # Seconds must stay below 60 (make_timestamp would read 60 as the next minute).
+    iso_ok = t.rlike(ISO) & (F.coalesce(_int(t, ISO, 7), F.lit(0)) < 60)
     return (F.when(t.rlike(DAY_FIRST), day_first)
-            .when(t.rlike(ISO), iso))
+            .when(iso_ok, iso))
 
 
 def date_part(text: Column) -> Column:

@@ -4,7 +4,8 @@ import duckdb
 import pandas as pd
 import pytest
 
-from airgrid.plans import feed, reference_sql, rollups
+from airgrid.plans import feed, reference_sql, rollups, sheets
+from airgrid.sources import sheets_reference_sql
 
 TABLES = ["readings", "pollutant_rules", "ica_bands", "nom_bands", "categories"]
 
@@ -40,3 +41,22 @@ def test_report_matches_reference(spark, sf001, duck, name, job):
     df = job(spark, sf001)
     key = [c for c in ("batch_id", "station", "pollutant", "ts", "day") if c in df.columns]
     _same(df, duck, getattr(reference_sql, name), key)
+
+
+@pytest.fixture(scope="module")
+def duck_sheets(sf001):
+    con = duckdb.connect()
+    for t in ("sheet_rows", "pollutant_rules"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name,job,key", [
+    ("HEADER_LOCATE", sheets.header_locate_query, ["batch_id"]),
+    ("SHEET_UNPIVOT", sheets.sheet_unpivot_query, ["batch_id", "row_no", "pos"]),
+    ("MIDNIGHT_REPAIR", sheets.midnight_repair, ["batch_id", "row_no"]),
+    ("REJECT_BAD_DATES", sheets.reject_bad_dates, ["batch_id", "row_no"]),
+    ("SHEET_DEDUP_FIRST", sheets.sheet_dedup_first, ["batch_id", "row_no"]),
+    ("SHEET_INGEST", sheets.sheet_readings, ["batch_id", "station", "pollutant", "ts"])])
+def test_sheet_decoding_matches_reference(spark, sf001, duck_sheets, name, job, key):
+    _same(job(spark, sf001), duck_sheets, getattr(sheets_reference_sql, name), key)
