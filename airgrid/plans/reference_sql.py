@@ -233,3 +233,286 @@ FROM (SELECT batch_id, ts, max(severity) AS severity, count(*) AS n_series FROM
       WHERE category IS NOT NULL GROUP BY batch_id, ts) r
 JOIN categories k ON k.severity = r.severity
 """
+
+# ---- the four reports as named CTEs, for the queries built on them -------------
+
+NOM_BAND_OF = """(SELECT b.category FROM nom_bands b WHERE b.pollutant = {t}.pollutant
+               AND (({t}.{c} > b.lo AND {t}.{c} <= b.hi)
+                    OR (b.band_no = (SELECT min(band_no) FROM nom_bands x WHERE x.pollutant = {t}.pollutant)
+                        AND {t}.{c} = 0))
+               ORDER BY b.band_no LIMIT 1)"""
+
+REPORT_CTES = DAILY_PRELUDE + f"""
+, ica_c AS (SELECT batch_id, ts, station, pollutant, ica_mean / divisor AS c FROM nowc WHERE ica_mean IS NOT NULL),
+ica_rep AS (
+  SELECT batch_id, ts, station, pollutant, ica FROM (
+    SELECT c.*, CAST(round_even(((b.i_hi - b.i_lo)::DOUBLE / (b.c_hi - b.c_lo)) * (c.c - b.c_lo) + b.i_lo, 0)
+                     AS INTEGER) AS ica,
+           row_number() OVER (PARTITION BY c.batch_id, c.station, c.pollutant, c.ts ORDER BY b.band_no) AS rn
+    FROM ica_c c JOIN ica_bands b ON b.pollutant = c.pollutant AND c.c >= b.c_lo AND c.c <= b.c_hi
+  ) WHERE rn = 1
+),
+h_basis AS (
+  SELECT batch_id, ts, station, pollutant, report_unit, decimals,
+         CASE WHEN pollutant IN ('O3', 'NO2', 'SO2') THEN nom_value
+              WHEN pollutant = 'CO' THEN mean8
+              WHEN nowcast_factor IS NOT NULL THEN nowcast * nowcast_factor END / divisor AS c
+  FROM nowc
+),
+h_conc AS (
+  SELECT batch_id, ts, station, pollutant, report_unit AS unit, nullif({_rounded('c')}, 0) AS concentration
+  FROM h_basis WHERE c IS NOT NULL
+),
+nom_rep AS (
+  SELECT x.*, k.severity FROM (
+    SELECT h.*, {NOM_BAND_OF.format(t='h', c='concentration')} AS category
+    FROM h_conc h WHERE concentration IS NOT NULL) x
+  LEFT JOIN categories k ON k.category = x.category
+),
+ica_day_c AS (SELECT batch_id, day, station, pollutant, ((isum::DOUBLE / 1000000.0) / ic) / divisor AS c
+              FROM daily WHERE ic >= 18),
+ica_day AS (
+  SELECT batch_id, day, station, pollutant, ica FROM (
+    SELECT c.*, CAST(round_even(((b.i_hi - b.i_lo)::DOUBLE / (b.c_hi - b.c_lo)) * (c.c - b.c_lo) + b.i_lo, 0)
+                     AS INTEGER) AS ica,
+           row_number() OVER (PARTITION BY c.batch_id, c.station, c.pollutant, c.day ORDER BY b.band_no) AS rn
+    FROM ica_day_c c JOIN ica_bands b ON b.pollutant = c.pollutant AND c.c >= b.c_lo AND c.c <= b.c_hi
+  ) WHERE rn = 1 AND ica <> 0
+),
+d_basis AS (
+  SELECT batch_id, day, station, pollutant, report_unit, decimals,
+         CASE WHEN pollutant IN ('O3', 'NO2', 'SO2') THEN maxv
+              WHEN pollutant = 'CO' THEN max8
+              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN (nsum::DOUBLE / 1000000.0) / nc END
+         / divisor AS c
+  FROM daily
+),
+d_conc AS (
+  SELECT batch_id, day, station, pollutant, report_unit AS unit, nullif({_rounded('c')}, 0) AS concentration
+  FROM d_basis WHERE c IS NOT NULL
+),
+nom_day AS (
+  SELECT x.*, k.severity FROM (
+    SELECT d.*, {NOM_BAND_OF.format(t='d', c='concentration')} AS category
+    FROM d_conc d WHERE concentration IS NOT NULL) x
+  LEFT JOIN categories k ON k.category = x.category
+),
+station_series AS (SELECT batch_id, station, count(DISTINCT pollutant) AS n FROM clean GROUP BY batch_id, station),
+zone_members AS (SELECT DISTINCT zone, station FROM zones),
+zone_series AS (
+  SELECT s.batch_id, z.zone, count(*) AS n
+  FROM (SELECT DISTINCT batch_id, station, pollutant FROM clean) s JOIN zone_members z USING (station)
+  GROUP BY s.batch_id, z.zone
+),
+replay AS (
+  SELECT DISTINCT report, period, station, pollutant, unit, concentration, ica, category, batch_id
+  FROM (SELECT *, rank() OVER (PARTITION BY report, period ORDER BY written_at DESC, batch_id DESC) AS rk
+        FROM report_history) WHERE rk = 1
+)
+"""
+
+
+def _worst(rows: str, keys: str, counted: str, n_table: str = "", n_keys: str = "") -> str:
+    """Worst category per `keys` over categorized `rows`; with `n_table`, the coverage rule."""
+    inner = f"SELECT {keys}, max(severity) AS sev, count(*) AS m FROM {rows} WHERE category IS NOT NULL GROUP BY {keys}"
+    cols = ", ".join(f"w.{k.strip()}" for k in keys.split(","))
+    if not n_table:
+        return (f"SELECT {cols}, k.category, w.sev AS severity, w.m AS {counted} "
+                f"FROM ({inner}) w JOIN categories k ON k.severity = w.sev")
+    return (f"SELECT {cols}, k.category, w.sev AS severity, CAST(n.n AS INTEGER) AS n_series, "
+            f"CAST(w.m AS INTEGER) AS n_categorized FROM ({inner}) w JOIN {n_table} n USING ({n_keys}) "
+            f"JOIN categories k ON k.severity = w.sev WHERE w.m >= ceil(n.n * 0.75)")
+
+
+NETWORK_WORST_DAILY = REPORT_CTES + _worst("nom_day", "batch_id, day", "n_series")
+
+STATION_WORST = REPORT_CTES + _worst("nom_rep", "batch_id, station, ts", "", "station_series", "batch_id, station")
+
+STATION_WORST_DAILY = REPORT_CTES + _worst("nom_day", "batch_id, station, day", "", "station_series",
+                                           "batch_id, station")
+
+ZONE_WORST = REPORT_CTES + _worst("(SELECT r.*, z.zone FROM nom_rep r JOIN zone_members z USING (station))",
+                                  "batch_id, zone, ts", "", "zone_series", "batch_id, zone")
+
+ZONE_WORST_DAILY = REPORT_CTES + _worst("(SELECT r.*, z.zone FROM nom_day r JOIN zone_members z USING (station))",
+                                        "batch_id, zone, day", "", "zone_series", "batch_id, zone")
+
+ZONE_VIEW = REPORT_CTES + """
+SELECT z.zone, r.batch_id, r.ts, r.station, r.pollutant, r.unit, r.concentration, r.category
+FROM nom_rep r JOIN zone_members z USING (station)
+"""
+
+ZONE_VIEW_ICA = REPORT_CTES + """
+SELECT z.zone, r.batch_id, r.ts, r.station, r.pollutant, r.ica FROM ica_rep r JOIN zone_members z USING (station)
+"""
+
+ICA_COLOR = REPORT_CTES + """
+SELECT r.batch_id, r.ts, r.station, r.pollutant, r.ica,
+       (SELECT c.fill FROM ica_colors c WHERE r.ica BETWEEN c.lo AND c.hi ORDER BY c.lo LIMIT 1) AS fill
+FROM ica_rep r
+"""
+
+CATEGORY_STYLE = REPORT_CTES + """
+SELECT r.batch_id, r.ts, r.station, r.pollutant, r.category, k.fill,
+       CASE WHEN r.category IN ('Buena', 'Aceptable') THEN 'black' WHEN r.category IS NOT NULL THEN 'white' END
+         AS text_color,
+       CASE p.decimals WHEN 0 THEN '0' ELSE '0.' || repeat('0', p.decimals) END AS number_format,
+       printf('%.' || p.decimals || 'f', r.concentration) AS shown
+FROM nom_rep r JOIN pollutant_rules p USING (pollutant) LEFT JOIN categories k ON k.category = r.category
+"""
+
+EMPTY_PERIODS = REPORT_CTES + """
+, grid_hours AS (SELECT DISTINCT batch_id, ts FROM grid)
+SELECT h.batch_id, h.ts, 'ica_hourly' AS report FROM grid_hours h
+WHERE NOT EXISTS (SELECT 1 FROM ica_rep r WHERE r.batch_id = h.batch_id AND r.ts = h.ts)
+UNION ALL
+SELECT h.batch_id, h.ts, 'nom_hourly' FROM grid_hours h
+WHERE NOT EXISTS (SELECT 1 FROM nom_rep r WHERE r.batch_id = h.batch_id AND r.ts = h.ts)
+"""
+
+CATEGORY_HOURS_MONTHLY = REPORT_CTES + """
+, latest AS (SELECT * FROM nom_rep WHERE category IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY station, pollutant, ts ORDER BY batch_id DESC) = 1)
+SELECT station, pollutant, CAST(date_trunc('month', ts) AS DATE) AS month, category, count(*) AS hours
+FROM latest GROUP BY station, pollutant, CAST(date_trunc('month', ts) AS DATE), category
+"""
+
+EXCEEDANCE_DAYS = REPORT_CTES + """
+, latest AS (SELECT * FROM nom_day WHERE category IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY station, pollutant, day ORDER BY batch_id DESC) = 1),
+y AS (SELECT station, pollutant, CAST(year(day) AS INTEGER) AS year, count(*) AS days,
+             count(*) FILTER (WHERE severity >= 2) AS bad_days, max(severity) AS worst_sev
+      FROM latest GROUP BY station, pollutant, year(day))
+SELECT y.station, y.pollutant, y.year, y.days, y.bad_days, k.category AS worst
+FROM y JOIN categories k ON k.severity = y.worst_sev
+"""
+
+STATION_VIEW_ICA = REPORT_CTES + """
+, p AS (SELECT DISTINCT batch_id, ts FROM ica_rep), s AS (SELECT DISTINCT batch_id, station, pollutant FROM ica_rep)
+SELECT s.batch_id, s.station, p.ts, s.pollutant, r.ica
+FROM s JOIN p USING (batch_id)
+LEFT JOIN ica_rep r ON r.batch_id = s.batch_id AND r.station = s.station AND r.pollutant = s.pollutant
+                   AND r.ts = p.ts
+"""
+
+STATION_VIEW_NOM = REPORT_CTES + """
+, p AS (SELECT DISTINCT batch_id, ts FROM nom_rep), s AS (SELECT DISTINCT batch_id, station, pollutant FROM nom_rep),
+sw AS (""" + _worst("nom_rep", "batch_id, station, ts", "", "station_series", "batch_id, station") + """)
+SELECT s.batch_id, s.station, p.ts, s.pollutant, r.concentration, r.category, sw.category AS station_category
+FROM s JOIN p USING (batch_id)
+LEFT JOIN nom_rep r ON r.batch_id = s.batch_id AND r.station = s.station AND r.pollutant = s.pollutant
+                   AND r.ts = p.ts
+LEFT JOIN sw ON sw.batch_id = s.batch_id AND sw.station = s.station AND sw.ts = p.ts
+"""
+
+UNIT_CONVERT = FEED_PRELUDE + """
+SELECT m.batch_id, m.station, m.pollutant, m.ts, r.report_unit, m.nom_value / r.divisor AS concentration
+FROM masked m JOIN pollutant_rules r USING (pollutant) WHERE m.nom_value IS NOT NULL
+"""
+
+REGULATORY_ROUND = FEED_PRELUDE + f"""
+, u AS (SELECT m.batch_id, m.station, m.pollutant, m.ts, r.decimals, m.nom_value / r.divisor AS concentration
+        FROM masked m JOIN pollutant_rules r USING (pollutant) WHERE m.nom_value IS NOT NULL)
+SELECT batch_id, station, pollutant, ts, concentration, nullif({_rounded('concentration')}, 0) AS rounded,
+       nullif({_rounded('concentration')}, 0) IS NULL AS suppressed
+FROM u
+"""
+
+SERIES_SELECT = FEED_PRELUDE + """
+SELECT t.batch_id, t.station, t.pollutant, t.unit,
+       EXISTS (SELECT 1 FROM pollutant_rules r WHERE r.pollutant = t.pollutant AND r.unit = t.unit) AS accepted,
+       count(*) AS rows, count(DISTINCT msg_id) AS messages
+FROM t GROUP BY t.batch_id, t.station, t.pollutant, t.unit
+"""
+
+FEED_PROFILE = FEED_PRELUDE + """
+, base AS (
+  SELECT r.batch_id, count(*) AS rows, count(*) - count(DISTINCT r.msg_id) AS redelivered,
+         count(*) FILTER (WHERE r.ts IS NULL) AS null_ts,
+         count(*) FILTER (WHERE r.ts IS NOT NULL AND (epoch(r.ts) - epoch(b.lo)) % 3600 <> 0) AS off_grid,
+         min(r.ts) AS first_ts, max(r.ts) AS last_ts
+  FROM readings r LEFT JOIN bounds b USING (batch_id) GROUP BY r.batch_id
+),
+corr AS (SELECT batch_id, count(*) AS corrections FROM (
+           SELECT batch_id FROM acc GROUP BY batch_id, station, pollutant, ts HAVING count(DISTINCT msg_id) > 1)
+         GROUP BY batch_id),
+inv AS (SELECT batch_id, count(*) FILTER (WHERE NOT valid) AS invalid FROM clean GROUP BY batch_id),
+fil AS (SELECT batch_id, count(*) FILTER (WHERE filled) AS filled_hours FROM grid GROUP BY batch_id)
+SELECT b.batch_id, b.rows, b.redelivered, b.null_ts, b.off_grid, coalesce(c.corrections, 0) AS corrections,
+       coalesce(i.invalid, 0) AS invalid, b.first_ts, b.last_ts, coalesce(f.filled_hours, 0) AS filled_hours
+FROM base b LEFT JOIN corr c USING (batch_id) LEFT JOIN inv i USING (batch_id) LEFT JOIN fil f USING (batch_id)
+"""
+
+# ---- stored history ------------------------------------------------------------
+
+HISTORY_REPLAY = REPORT_CTES + "SELECT * FROM replay"
+
+SERIES_CATALOG = REPORT_CTES + """
+SELECT report, station, pollutant, min(period) AS first_period, max(period) AS last_period,
+       count(*) FILTER (WHERE concentration IS NOT NULL OR ica IS NOT NULL) AS n_values
+FROM replay GROUP BY report, station, pollutant
+"""
+
+REPORT_EXTENT = REPORT_CTES + """
+SELECT report, min(period) AS first_period, max(period) AS last_period, count(DISTINCT period) AS periods,
+       count(DISTINCT (station, pollutant)) AS series, count(*) AS rows
+FROM replay GROUP BY report
+"""
+
+ZERO_AUDIT = """
+SELECT report, batch_id, count(*) FILTER (WHERE concentration = 0) AS zeros, count(*) AS rows
+FROM report_history WHERE report IN ('nom_hourly', 'nom_daily') GROUP BY report, batch_id
+"""
+
+HISTORY_RECLASSIFY = """
+SELECT h.report, h.period, h.station, h.pollutant, h.batch_id, h.concentration, h.category, h.expected
+FROM (SELECT r.*, """ + NOM_BAND_OF.format(t="r", c="concentration") + """ AS expected
+      FROM report_history r WHERE r.report IN ('nom_hourly', 'nom_daily')) h
+WHERE h.category IS DISTINCT FROM h.expected
+"""
+
+_NEW_HOURLY = """
+new_nom AS (SELECT * FROM nom_rep QUALIFY batch_id = max(batch_id) OVER (PARTITION BY ts)),
+stored_nom AS (SELECT * FROM replay WHERE report = 'nom_hourly')
+"""
+
+HISTORY_UPSERT = REPORT_CTES + ", " + _NEW_HOURLY + """
+SELECT period, station, pollutant, unit, concentration, category, batch_id, 'history' AS origin
+FROM stored_nom WHERE period NOT IN (SELECT ts FROM new_nom)
+UNION ALL
+SELECT ts, station, pollutant, unit, concentration, category, batch_id, 'new' FROM new_nom
+"""
+
+RERUN_DIFF = REPORT_CTES + ", " + _NEW_HOURLY + """
+, common AS (SELECT DISTINCT period FROM stored_nom WHERE period IN (SELECT ts FROM new_nom)),
+s AS (SELECT * FROM stored_nom WHERE period IN (SELECT period FROM common)),
+n AS (SELECT * FROM new_nom WHERE ts IN (SELECT period FROM common)),
+j AS (SELECT coalesce(s.period, n.ts) AS period, coalesce(s.station, n.station) AS station,
+             coalesce(s.pollutant, n.pollutant) AS pollutant, s.concentration AS stored_concentration,
+             s.category AS stored_category, n.concentration AS new_concentration, n.category AS new_category,
+             s.period IS NOT NULL AS in_s, n.ts IS NOT NULL AS in_n
+      FROM s FULL OUTER JOIN n ON s.period = n.ts AND s.station = n.station AND s.pollutant = n.pollutant)
+SELECT period, station, pollutant, stored_concentration, stored_category, new_concentration, new_category,
+       CASE WHEN NOT in_s THEN 'added' WHEN NOT in_n THEN 'removed' ELSE 'changed' END AS change
+FROM j
+WHERE NOT in_s OR NOT in_n OR stored_concentration IS DISTINCT FROM new_concentration
+      OR stored_category IS DISTINCT FROM new_category
+"""
+
+HISTORY_UPSERT_ALL = REPORT_CTES + """
+, new_all AS (
+  SELECT 'ica_hourly' AS report, ts AS period, station, pollutant, NULL::VARCHAR AS unit,
+         NULL::DOUBLE AS concentration, ica, NULL::VARCHAR AS category, batch_id FROM ica_rep
+  UNION ALL SELECT 'nom_hourly', ts, station, pollutant, unit, concentration, NULL::INTEGER, category, batch_id
+  FROM nom_rep
+  UNION ALL SELECT 'ica_daily', CAST(day AS TIMESTAMP), station, pollutant, NULL, NULL, ica, NULL, batch_id
+  FROM ica_day
+  UNION ALL SELECT 'nom_daily', CAST(day AS TIMESTAMP), station, pollutant, unit, concentration, NULL, category,
+                   batch_id FROM nom_day
+),
+winners AS (SELECT * FROM new_all QUALIFY batch_id = max(batch_id) OVER (PARTITION BY report, period))
+SELECT r.*, 'history' AS origin FROM replay r
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.report = r.report AND w.period = r.period)
+UNION ALL
+SELECT *, 'new' FROM winners
+"""

@@ -4,7 +4,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from airgrid.plans import feed, reference_sql, rollups, sheets
+from airgrid.plans import feed, history, reference_sql, rollups, sheets
 from airgrid.sources import sheets_reference_sql
 
 TABLES = ["readings", "pollutant_rules", "ica_bands", "nom_bands", "categories"]
@@ -60,3 +60,56 @@ def duck_sheets(sf001):
     ("SHEET_INGEST", sheets.sheet_readings, ["batch_id", "station", "pollutant", "ts"])])
 def test_sheet_decoding_matches_reference(spark, sf001, duck_sheets, name, job, key):
     _same(job(spark, sf001), duck_sheets, getattr(sheets_reference_sql, name), key)
+
+
+@pytest.fixture(scope="module")
+def duck_all(sf001):
+    con = duckdb.connect()
+    for t in ("readings", "pollutant_rules", "ica_bands", "nom_bands", "categories", "ica_colors", "zones",
+              "report_history"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    return con
+
+
+ROLLUP_CASES = [
+    ("NETWORK_WORST_DAILY", rollups.network_worst_daily), ("STATION_WORST", rollups.station_worst),
+    ("STATION_WORST_DAILY", rollups.station_worst_daily), ("ZONE_WORST", rollups.zone_worst),
+    ("ZONE_WORST_DAILY", rollups.zone_worst_daily), ("ZONE_VIEW", rollups.zone_view),
+    ("ZONE_VIEW_ICA", rollups.zone_view_ica), ("ICA_COLOR", rollups.ica_color),
+    ("CATEGORY_STYLE", rollups.category_style), ("EMPTY_PERIODS", rollups.empty_periods),
+    ("CATEGORY_HOURS_MONTHLY", rollups.category_hours_monthly), ("EXCEEDANCE_DAYS", rollups.exceedance_days),
+    ("STATION_VIEW_ICA", rollups.station_view_ica), ("STATION_VIEW_NOM", rollups.station_view_nom),
+    ("FEED_PROFILE", rollups.feed_profile), ("UNIT_CONVERT", feed.unit_convert),
+    ("REGULATORY_ROUND", feed.regulatory_round), ("SERIES_SELECT", feed.series_select),
+    ("HISTORY_REPLAY", history.history_replay), ("SERIES_CATALOG", history.series_catalog),
+    ("REPORT_EXTENT", history.report_extent), ("ZERO_AUDIT", history.zero_audit),
+    ("HISTORY_RECLASSIFY", history.history_reclassify), ("HISTORY_UPSERT", history.history_upsert),
+    ("RERUN_DIFF", history.rerun_diff), ("HISTORY_UPSERT_ALL", history.history_upsert_all),
+]
+
+
+def _rows(df_pandas):
+    import datetime as dt
+
+    def one(v):
+        if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
+            return None
+        if isinstance(v, pd.Timestamp):
+            v = v.to_pydatetime()
+        if isinstance(v, dt.datetime):
+            return v.isoformat()
+        if isinstance(v, dt.date):
+            return dt.datetime(v.year, v.month, v.day).isoformat()
+        if hasattr(v, "item"):
+            v = v.item()
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return float(v)
+        return v
+    return sorted((tuple(one(v) for v in r) for r in df_pandas.astype(object).itertuples(index=False)), key=repr)
+
+
+@pytest.mark.parametrize("name,job", ROLLUP_CASES)
+def test_rollups_views_and_history_match_reference(spark, sf001, duck_all, name, job):
+    a = job(spark, sf001).toPandas()
+    b = duck_all.execute(getattr(reference_sql, name)).df()[list(a.columns)]
+    assert _rows(a) == _rows(b)
