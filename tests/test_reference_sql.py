@@ -92,7 +92,7 @@ def _rows(df_pandas):
     import datetime as dt
 
     def one(v):
-        if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
+        if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and pd.isna(v)):
             return None
         if isinstance(v, pd.Timestamp):
             v = v.to_pydatetime()
