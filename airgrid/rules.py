@@ -33,6 +33,16 @@ CATEGORY_MEAN_HOURS = 8
 NOWCAST_HOURS = 12
 DAY_HOURS = 24
 
+# Column types of the rule tables (given, so reading them needs no schema discovery).
+RULE_SCHEMAS = {
+    "pollutant_rules": "pollutant STRING, unit STRING, report_unit STRING, divisor DOUBLE, ica_window INT, "
+                       "decimals INT, nowcast_factor DOUBLE",
+    "ica_bands": "pollutant STRING, band_no INT, c_lo DOUBLE, c_hi DOUBLE, i_lo INT, i_hi INT",
+    "nom_bands": "pollutant STRING, band_no INT, lo DOUBLE, hi DOUBLE, category STRING",
+    "categories": "category STRING, severity INT, fill STRING",
+    "ica_colors": "lo INT, hi INT, fill STRING",
+}
+
 # Categories drawn with black text; the darker fills take white text.
 LIGHT_CATEGORIES = ("Buena", "Aceptable")
 
@@ -125,14 +135,30 @@ class Rules:
     # ---- loading -------------------------------------------------------
     @classmethod
     def from_tables(cls, spark: SparkSession, path: str, coverage: float = DEFAULT_COVERAGE) -> "Rules":
-        """Read the five rule tables of a table folder (`<path>/<name>.parquet`)."""
+        """Read the five rule tables of a table folder (`<path>/<name>.parquet`) in one job."""
+        from pyspark.sql import functions as F
+
+        tables = {"pollutant_rules": "pollutant,unit,report_unit,divisor,ica_window,decimals,nowcast_factor",
+                  "ica_bands": "pollutant,band_no,c_lo,c_hi,i_lo,i_hi",
+                  "nom_bands": "pollutant,band_no,lo,hi,category",
+                  "categories": "category,severity,fill",
+                  "ica_colors": "lo,hi,fill"}
+        parts = None
+        for name, cols in tables.items():
+            df = (spark.read.schema(RULE_SCHEMAS[name]).parquet(f"{path}/{name}.parquet").limit(MAX_RULE_ROWS + 1)
+                  .select(F.lit(name).alias("t"), F.to_json(F.struct(*cols.split(","))).alias("j")))
+            parts = df if parts is None else parts.unionByName(df)
+        fetched: dict[str, list] = {name: [] for name in tables}
+        for t, j in parts.collect():
+            fetched[t].append(j)
+
         def rows(name: str, cols: str) -> list:
-            df = spark.read.parquet(f"{path}/{name}.parquet").selectExpr(*cols.split(","))
-            got = df.limit(MAX_RULE_ROWS + 1).collect()
-            if len(got) > MAX_RULE_ROWS:
+            if len(fetched[name]) > MAX_RULE_ROWS:
                 raise ValueError(f"rule table {name} has more than {MAX_RULE_ROWS} rows")
+            keys = cols.split(",")
+            got = [tuple(json.loads(j).get(k) for k in keys) for j in fetched[name]]
             # Repeated rows are copies; keep one of each, in a stable order.
-            return sorted(set(tuple(r) for r in got), key=repr)
+            return sorted(set(got), key=repr)
 
         pollutants = tuple(
             PollutantRule(r[0], r[1], r[2], float(r[3]), int(r[4]), int(r[5]),
