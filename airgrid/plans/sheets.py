@@ -8,6 +8,7 @@ write their report from the ingested readings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +71,16 @@ def ingest(spark: SparkSession, sheets: DataFrame, rules: Rules, out: str) -> di
     """Decode `sheets` and write `readings` (partitioned by day), `quarantine` (rejected rows)
     and `profile` below `out`. Returns the written paths."""
     d = SheetDecode(sheets, rules)
+    # The three outputs share the decoded rows; decode once (spilling to disk if needed).
+    d.timed = d.timed.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{out}/{name}" for name in ("readings", "quarantine", "profile")}
-    (d.readings().withColumn("day", F.to_date("ts")).repartition("day")
-     .write.mode("overwrite").partitionBy("day").parquet(paths["readings"]))
-    d.rejected().write.mode("overwrite").parquet(paths["quarantine"])
-    d.profile().write.mode("overwrite").parquet(paths["profile"])
+    try:
+        (d.readings().withColumn("day", F.to_date("ts")).repartition("day").sortWithinPartitions("day", "ts")
+         .write.mode("overwrite").partitionBy("day").parquet(paths["readings"]))
+        d.rejected().write.mode("overwrite").parquet(paths["quarantine"])
+        d.profile().write.mode("overwrite").parquet(paths["profile"])
+    finally:
+        d.timed.unpersist()
     return paths
 
 
