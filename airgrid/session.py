@@ -41,3 +41,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the work root for one run of `job`."""
     return f"{work_root(spark)}/airgrid/{job}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created itself in this run.
+
+    Only for folders a job made and no longer needs (staged copies after a swap);
+    never for paths that came from arguments, settings or the data."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
