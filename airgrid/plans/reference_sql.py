@@ -516,3 +516,18 @@ WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.report = r.report AND w.period
 UNION ALL
 SELECT *, 'new' FROM winners
 """
+
+DATA_CAPTURE_MONTHLY = FEED_PRELUDE + """
+SELECT batch_id, station, pollutant, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS grid_hours,
+       count(nom_value) AS valid_hours, count(nom_value) / count(*) AS capture,
+       count(nom_value) / count(*) >= 0.75 AS complete
+FROM grid GROUP BY batch_id, station, pollutant, CAST(date_trunc('month', ts) AS DATE)
+"""
+
+INDEX_HOURS_MONTHLY = REPORT_CTES + """
+, latest AS (SELECT * FROM ica_rep
+             QUALIFY row_number() OVER (PARTITION BY station, pollutant, ts ORDER BY batch_id DESC) = 1)
+SELECT l.station, l.pollutant, CAST(date_trunc('month', l.ts) AS DATE) AS month, c.fill, count(*) AS hours
+FROM latest l JOIN ica_colors c ON l.ica BETWEEN c.lo AND c.hi
+GROUP BY l.station, l.pollutant, CAST(date_trunc('month', l.ts) AS DATE), c.fill
+"""

@@ -154,3 +154,25 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("corrections", F.lit(0)).alias("corrections"),
                       F.coalesce("invalid", F.lit(0)).alias("invalid"), "first_ts", "last_ts",
                       F.coalesce("filled_hours", F.lit(0)).alias("filled_hours"))
+
+
+def data_capture_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Data capture of each series per month: grid hours, hours with a value valid for the
+    category report, their share, and whether the month meets the three-quarter rule."""
+    p = FeedPlan(spark, folder)
+    month = F.trunc(F.to_date("ts"), "month").alias("month")
+    g = p.grid.groupBy("batch_id", "station", "pollutant", month).agg(
+        F.count(F.lit(1)).alias("grid_hours"), F.count("nom_value").alias("valid_hours"))
+    share = F.col("valid_hours") / F.col("grid_hours")
+    return g.select("batch_id", "station", "pollutant", "month", "grid_hours", "valid_hours",
+                    share.alias("capture"), (share >= F.lit(p.rules.coverage)).alias("complete"))
+
+
+def index_hours_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours per index colour band, station, pollutant and month; overlapping batches resolved
+    in favour of the greatest batch_id."""
+    p = FeedPlan(spark, folder)
+    latest = p.ica_hourly.groupBy("station", "pollutant", "ts").agg(F.max_by("ica", "batch_id").alias("ica"))
+    banded = views.ica_color(p.rules, latest).where(F.col("fill").isNotNull())
+    return (banded.groupBy("station", "pollutant", F.trunc(F.to_date("ts"), "month").alias("month"), "fill")
+            .agg(F.count(F.lit(1)).alias("hours")))

@@ -79,7 +79,8 @@ ROLLUP_CASES = [
     ("CATEGORY_STYLE", rollups.category_style), ("EMPTY_PERIODS", rollups.empty_periods),
     ("CATEGORY_HOURS_MONTHLY", rollups.category_hours_monthly), ("EXCEEDANCE_DAYS", rollups.exceedance_days),
     ("STATION_VIEW_ICA", rollups.station_view_ica), ("STATION_VIEW_NOM", rollups.station_view_nom),
-    ("FEED_PROFILE", rollups.feed_profile), ("UNIT_CONVERT", feed.unit_convert),
+    ("FEED_PROFILE", rollups.feed_profile), ("DATA_CAPTURE_MONTHLY", rollups.data_capture_monthly),
+    ("INDEX_HOURS_MONTHLY", rollups.index_hours_monthly), ("UNIT_CONVERT", feed.unit_convert),
     ("REGULATORY_ROUND", feed.regulatory_round), ("SERIES_SELECT", feed.series_select),
     ("HISTORY_REPLAY", history.history_replay), ("SERIES_CATALOG", history.series_catalog),
     ("REPORT_EXTENT", history.report_extent), ("ZERO_AUDIT", history.zero_audit),
