@@ -202,3 +202,17 @@ def nom_daily(spark: SparkSession, folder: str) -> DataFrame:
 def ica_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily index from the daily mean."""
     return FeedPlan(spark, folder).ica_daily
+
+
+# ---- jobs that write ------------------------------------------------------------
+
+def write_reports(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Compute the four reports of the folder's feed and write each below `out`."""
+    from airgrid.plans.outputs import write_report
+
+    plan = FeedPlan(spark, folder)
+    paths = {}
+    for report in ("ica_hourly", "nom_hourly", "ica_daily", "nom_daily"):
+        paths[report] = f"{out}/{report}"
+        write_report(getattr(plan, report), paths[report])
+    return paths

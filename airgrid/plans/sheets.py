@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.plans.feed import FeedPlan
+from airgrid.plans.outputs import read_report, write_report
 from airgrid.rules import Rules
 from airgrid.session import new_run_dir
 from airgrid.sources.sheets import SheetDecode, clean_from_sheets, header_locate, numeric_coerce, sheet_unpivot
@@ -107,19 +108,11 @@ def _sheet_report(spark: SparkSession, folder: str, report: str, extra=None) ->
     plan._bounds = (spark.read.parquet(paths["profile"]).where(F.col("first_ts").isNotNull())
                     .select("batch_id", F.col("first_ts").alias("lo"), F.col("last_ts").alias("hi")))
     rows = getattr(plan, report)
-    period = "ts" if report.endswith("hourly") else "day"
     target = f"{out}/{report}"
-    # Reports are written by month; a daily report also carries its day as yyyy-MM-dd text.
-    month = F.date_format(F.col(period), "yyyy-MM")
-    if period == "day":
-        out_rows = rows.withColumn("day_text", F.date_format("day", "yyyy-MM-dd"))
-    else:
-        out_rows = rows
-    out_rows.withColumn("month", month).repartition("month").write.mode("overwrite").partitionBy("month").parquet(target)
-    written = spark.read.parquet(target).drop("month")
+    write_report(rows, target)
     if extra is not None:
         extra(plan, out)
-    return written.select(*rows.columns)
+    return read_report(spark, target, rows.columns)
 
 
 def sheet_ica_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,16 @@ def test_store_fails_on_unreadable_history(spark, tmp_path):
         store.upsert(_rows(spark, [(1, "BINE", 1.0, "x")])).count()
     assert (bad / "part-0.parquet").read_bytes() == b"not parquet"
     assert HistoryReadError and F
+
+
+def test_write_reports_job(spark, tiny):
+    from airgrid.plans.feed import FeedPlan, write_reports
+
+    out = new_run_dir(spark, "test_reports")
+    paths = write_reports(spark, tiny, out)
+    plan = FeedPlan(spark, tiny)
+    for report, path in paths.items():
+        written = spark.read.parquet(path)
+        assert written.count() == getattr(plan, report).count()
+    daily = spark.read.parquet(paths["nom_daily"]).select("day", "day_text").limit(5).collect()
+    assert all(r["day"].isoformat() == r["day_text"] for r in daily)
