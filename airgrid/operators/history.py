@@ -108,7 +108,7 @@ def zero_audit(history: DataFrame) -> DataFrame:
 
 
 def history_reclassify(rules: Rules, history: DataFrame) -> DataFrame:
-    """Stored category-report rows whose category differs from the bands' verdict."""
+    """Stored category-report rows whose category differs from the one its bands give."""
     rows = history.where(F.col("report").isin(*CATEGORY_REPORTS))
     rows = rows.select("report", "period", "station", "pollutant", "batch_id", "concentration", "category",
                        nom_category(rules, F.col("pollutant"), F.col("concentration")).alias("expected"))

@@ -85,10 +85,12 @@ def ingest(spark: SparkSession, sheets: DataFrame, rules: Rules, out: str) -> di
     return paths
 
 
-def ingested_plan(spark: SparkSession, folder: str, rules: Rules, readings_path: str) -> FeedPlan:
-    """Report stages over ingested sheet readings; each sheet is its own batch."""
-    ingested = spark.read.parquet(readings_path).select(*READING_COLUMNS)
-    bounds = ingested.groupBy("batch_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+def ingested_plan(spark: SparkSession, folder: str, rules: Rules, paths: dict[str, str]) -> FeedPlan:
+    """Report stages over ingested sheet readings; each sheet is its own batch, its grid running
+    from the first to the last surviving data-row timestamp (any series) of the profile."""
+    ingested = spark.read.parquet(paths["readings"]).select(*READING_COLUMNS)
+    bounds = (spark.read.parquet(paths["profile"]).where(F.col("first_ts").isNotNull())
+              .select("batch_id", F.col("first_ts").alias("lo"), F.col("last_ts").alias("hi")))
     return FeedPlan(spark, folder, rules, clean=clean_from_sheets(ingested), bounds=bounds)
 
 
@@ -103,10 +105,7 @@ def _sheet_report(spark: SparkSession, folder: str, report: str, extra=None) ->
     rules = Rules.from_tables(spark, folder)
     out = new_run_dir(spark, f"sheet_{report}")
     paths = ingest(spark, sheet_rows(spark, folder), rules, out)
-    # Surviving data rows bound each sheet's grid, including rows of unconfigured series.
-    plan = ingested_plan(spark, folder, rules, paths["readings"])
-    plan._bounds = (spark.read.parquet(paths["profile"]).where(F.col("first_ts").isNotNull())
-                    .select("batch_id", F.col("first_ts").alias("lo"), F.col("last_ts").alias("hi")))
+    plan = ingested_plan(spark, folder, rules, paths)
     rows = getattr(plan, report)
     target = f"{out}/{report}"
     write_report(rows, target)

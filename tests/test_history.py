@@ -38,13 +38,13 @@ def test_upsert_twice_changes_nothing(spark):
 
 
 def test_replay_takes_latest_run_per_period(spark):
-    items = [("nom_hourly", H, "A", "O3", None, 1.0, None, None, "r1", H),
-             ("nom_hourly", H, "B", "O3", None, 2.0, None, None, "r1", H),
-             ("nom_hourly", H, "A", "O3", None, 3.0, None, None, "r2", H + dt.timedelta(days=1)),
-             ("nom_hourly", H, "A", "O3", None, 3.0, None, None, "r2", H + dt.timedelta(days=1))]
+    items = [("nom_hourly", H, "A", "O3", None, 1.0, None, None, "run1", H),
+             ("nom_hourly", H, "B", "O3", None, 2.0, None, None, "run1", H),
+             ("nom_hourly", H, "A", "O3", None, 3.0, None, None, "run2", H + dt.timedelta(days=1)),
+             ("nom_hourly", H, "A", "O3", None, 3.0, None, None, "run2", H + dt.timedelta(days=1))]
     df = spark.createDataFrame(items, ROW + ", written_at timestamp_ntz")
     got = [(r["station"], r["concentration"], r["batch_id"]) for r in hist.history_replay(df).collect()]
-    assert got == [("A", 3.0, "r2")]
+    assert got == [("A", 3.0, "run2")]
 
 
 def test_store_upsert_rewrites_touched_days(spark):
