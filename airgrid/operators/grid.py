@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.operators.feed import SERIES, batch_bounds, clean_readings, mask_columns
-from airgrid.rules import Rules
+from airgrid.operators.feed import SERIES, mask_columns
 
 GRID_COLUMNS = ["batch_id", "station", "pollutant", "ts", "ica_value", "nom_value", "filled"]
 
@@ -54,7 +53,3 @@ def hourly_grid(clean: DataFrame, bounds: DataFrame, bounds_broadcast: bool = Tr
                     (~here).alias("filled"),
                     F.col("k").cast("int").alias("k"))
 
-
-def feed_grid(readings: DataFrame, rules: Rules) -> DataFrame:
-    """Hourly grid of the cleaned feed."""
-    return hourly_grid(clean_readings(readings, rules), batch_bounds(readings))

@@ -19,7 +19,6 @@ from airgrid.rules import Rules
 HISTORY_COLUMNS = ["report", "period", "station", "pollutant", "unit", "concentration", "ica", "category",
                    "batch_id"]
 CATEGORY_REPORTS = ("nom_hourly", "nom_daily")
-INDEX_REPORTS = ("ica_hourly", "ica_daily")
 REPORTS = ("ica_hourly", "nom_hourly", "ica_daily", "nom_daily")
 KEY = ["report", "period", "station", "pollutant"]
 
