@@ -132,6 +132,14 @@ class Rules:
     # ---- loading -------------------------------------------------------
     @classmethod
     def from_tables(cls, spark: SparkSession, path: str, coverage: float = DEFAULT_COVERAGE) -> "Rules":
+        """The rules of a table folder, read once per version of its rule files."""
+        key = (path, coverage, _versions(spark, path))
+        if key not in _LOADED:
+            _LOADED[key] = cls._read_tables(spark, path, coverage)
+        return _LOADED[key]
+
+    @classmethod
+    def _read_tables(cls, spark: SparkSession, path: str, coverage: float) -> "Rules":
         """Read the five rule tables of a table folder (`<path>/<name>.parquet`) in one job."""
         from pyspark.sql import functions as F
 
@@ -185,3 +193,18 @@ class Rules:
             tuple(IcaColor(**r) for r in doc.get("ica_colors", [])),
             float(doc.get("coverage", DEFAULT_COVERAGE)),
         )
+
+
+# Rules already read, keyed by folder and the modification times of its rule files.
+_LOADED: dict = {}
+
+
+def _versions(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in RULE_SCHEMAS:
+        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        out.append(max((st.getModificationTime() for st in fs.listStatus(p)), default=0))
+    return tuple(out)
