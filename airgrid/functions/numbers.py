@@ -26,13 +26,27 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+# Magnitude from which a value is summed as a double: millionths of it, summed over a day
+# of hours, would no longer fit a long. No real concentration comes near it.
+EXACT_LIMIT = 1e12
+
+
 def to_micro(col: Column) -> Column:
-    """Value in millionths as a long, for exact sums."""
-    return F.round(col * F.lit(float(MICRO))).cast("long")
+    """Value in millionths as a long, for exact sums (values below EXACT_LIMIT)."""
+    return F.when(F.abs(col) < EXACT_LIMIT, F.round(col * F.lit(float(MICRO))).cast("long"))
+
+
+def beyond_exact(col: Column) -> Column:
+    """The part of a sum that cannot be exact: values of EXACT_LIMIT or more, as doubles."""
+    return F.when(F.abs(col) >= EXACT_LIMIT, col)
 
 
-def exact_mean(micro_sum: Column, count: Column) -> Column:
-    return (micro_sum.cast("double") / F.lit(float(MICRO))) / count
+def exact_mean(micro_sum: Column, count: Column, big_sum: Column | None = None) -> Column:
+    """Mean from an exact sum of millionths (plus any values summed as doubles)."""
+    total = F.coalesce(micro_sum, F.lit(0)).cast("double") / F.lit(float(MICRO))
+    if big_sum is not None:
+        total = total + F.coalesce(big_sum, F.lit(0.0))
+    return total / count
 
 
 def round_half_even_exact(x: Column, decimals: int) -> Column:

@@ -77,3 +77,9 @@ def test_single_window_operator(spark, rules):
     plan = w._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_absurd_values_do_not_overflow(spark, rules):
+    # A made-up logger glitch far beyond any real concentration.
+    w = _windowed(spark, rules, "O3", "ppb", [10, 20, 1e15, 40, 50, 60, 70, 80]).collect()
+    assert w[-1]["ica_mean"] == (10 + 20 + 40 + 50 + 60 + 70 + 80 + 1e15) / 8
