@@ -29,18 +29,28 @@ def hourly_grid(clean: DataFrame, bounds: DataFrame, bounds_broadcast: bool = Tr
     The bounds join is meant to be a broadcast (see `sizing.checked_broadcast`).
     When it is not, the join shuffles by batch alone; the readings are then
     re-shuffled by series so a batch holding much of the data still spreads
-    over many tasks in the window stage."""
+    over many tasks in the window stage.
+
+    With a `from_ts` column in `bounds`, only rows from that time on are expected in `clean`
+    (a slice of each batch, as a stream recomputes it); hour positions `k` stay those of the
+    whole batch."""
     m = clean.select(*SERIES, "ts", *mask_columns()).join(bounds, "batch_id")
     if not bounds_broadcast:
         m = m.repartition(*SERIES)
     sec = F.timestamp_diff("SECOND", F.col("lo"), F.col("ts"))
+    # A slice of the batch (bounds with `from_ts`) starts its grid at the first grid hour at or
+    # after from_ts; the whole batch starts at lo.
+    if "from_ts" in bounds.columns:
+        first = F.greatest(F.ceil(F.timestamp_diff("SECOND", F.col("lo"), F.col("from_ts")) / 3600), F.lit(0))
+    else:
+        first = F.lit(0)
     m = m.select(*SERIES, "ts", "lo", "ica_value", "nom_value",
                  F.when(sec % 3600 == 0, F.floor(sec / 3600)).alias("k_at"),
-                 F.ceil(sec / 3600).alias("k_from"),
+                 F.ceil(sec / 3600).alias("k_from"), first.alias("k_first"),
                  F.floor(F.timestamp_diff("SECOND", F.col("lo"), F.col("hi")) / 3600).alias("k_last"))
     w = Window.partitionBy(*SERIES).orderBy("ts")
     m = m.select("*",
-                 F.when(F.lag("ts").over(w).isNull(), F.lit(0)).otherwise(F.col("k_from")).alias("k_start"),
+                 F.when(F.lag("ts").over(w).isNull(), F.col("k_first")).otherwise(F.col("k_from")).alias("k_start"),
                  F.coalesce(F.lead("k_from").over(w) - 1, F.col("k_last")).alias("k_end"))
     hours = F.when(F.col("k_start") <= F.col("k_end"),
                    F.sequence(F.col("k_start"), F.col("k_end"))).otherwise(F.array().cast("array<bigint>"))
