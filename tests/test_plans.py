@@ -30,3 +30,18 @@ def test_readings_scan_prunes_columns(spark, tiny):
     plan = p.clean._jdf.queryExecution().executedPlan().toString()
     schemas = [seg.split("\n")[0] for seg in plan.split("ReadSchema: ")[1:]]
     assert schemas and all("received_at" not in s for s in schemas)
+
+
+def test_grid_without_broadcast_gives_the_same_rows(spark, tiny):
+    """Above the broadcast limit the bounds join shuffles and the grid input is re-spread by
+    series; the rows must not change."""
+    from airgrid.operators.grid import hourly_grid
+
+    p = FeedPlan(spark, tiny)
+    spread = hourly_grid(p.clean, p.bounds, bounds_broadcast=False)
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(batch_id" in plan
+    cols = ["batch_id", "station", "pollutant", "ts", "ica_value", "nom_value", "filled"]
+    a = sorted(tuple(r) for r in spread.select(*cols).collect())
+    b = sorted(tuple(r) for r in p.grid.select(*cols).collect())
+    assert a == b
