@@ -1,10 +1,11 @@
 """Broadcasts behind a measured size.
 
 A table derived from the data (one row per batch, per station, ...) is small in
-practice but has no bound by construction. `checked_broadcast` materializes it
-once (cached, so the job that uses it does not recompute it), counts its rows
-and marks it for broadcast only under a limit; above the limit the planner's
-shuffle join is kept.
+practice but has no bound by construction. `checked_broadcast` counts its rows
+(stopping once the limit is passed) and marks it for broadcast only under the
+limit; above it the planner's shuffle join is kept. Nothing is cached, so a
+long-running session holds no memory for it; the job that uses the table
+recomputes it, which costs one more pass over the few columns it reads.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ BROADCAST_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """(table, broadcast?) for a small derived table; the table is cached either way."""
-    cached = df.persist()
-    n = cached.count()
-    return (F.broadcast(cached), True) if n <= max_rows else (cached, False)
+    """(table, broadcast?) for a small derived table."""
+    n = df.limit(max_rows + 1).count()
+    return (F.broadcast(df), True) if n <= max_rows else (df, False)

@@ -18,11 +18,10 @@ def test_reports_stay_in_the_jvm(spark, tiny):
 def test_windows_follow_a_single_exchange_by_series(spark, tiny):
     p = FeedPlan(spark, tiny)
     plan = p.windowed._jdf.queryExecution().executedPlan().toString()
-    # Above the cached batch bounds: the map-side-combined dedup and one exchange by series.
-    main = plan.split("InMemoryRelation")[0]
-    assert main.count("Exchange hashpartitioning") == 2
-    assert "BroadcastHashJoin" in main
-    assert main.count("Window [") == 2
+    # The map-side-combined dedup, the batch bounds aggregate and one exchange by series.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Window [") == 2
 
 
 def test_readings_scan_prunes_columns(spark, tiny):
