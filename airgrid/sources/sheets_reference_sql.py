@@ -121,3 +121,16 @@ SELECT k.batch_id, s.station, s.pollutant, s.unit, k.ts,
        s.p <> len(k.cells) - 1 AS has_status, k.row_no
 FROM kept k JOIN series s ON s.batch_id = k.batch_id
 """.replace("{WS}", WS)
+
+NUMERIC_COERCE = SHEET_PRELUDE + """
+, cells AS (
+  SELECT d.batch_id, d.row_no, c.p AS pos, d.cells[c.p + 1] AS cell
+  FROM data d JOIN cols c ON c.batch_id = d.batch_id
+  WHERE c.station IS NOT NULL AND c.station <> 'Status'
+)
+SELECT batch_id, row_no, pos, cell,
+       CASE WHEN regexp_full_match(trim(cell, {WS}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND NOT isinf(TRY_CAST(trim(cell, {WS}) AS DOUBLE))
+            THEN TRY_CAST(trim(cell, {WS}) AS DOUBLE) END AS value
+FROM cells
+""".replace("{WS}", WS)

@@ -54,6 +54,7 @@ def duck_sheets(sf001):
 @pytest.mark.parametrize("name,job,key", [
     ("HEADER_LOCATE", sheets.header_locate_query, ["batch_id"]),
     ("SHEET_UNPIVOT", sheets.sheet_unpivot_query, ["batch_id", "row_no", "pos"]),
+    ("NUMERIC_COERCE", sheets.numeric_coerce_query, ["batch_id", "row_no", "pos"]),
     ("MIDNIGHT_REPAIR", sheets.midnight_repair, ["batch_id", "row_no"]),
     ("REJECT_BAD_DATES", sheets.reject_bad_dates, ["batch_id", "row_no"]),
     ("SHEET_DEDUP_FIRST", sheets.sheet_dedup_first, ["batch_id", "row_no"]),
