@@ -134,3 +134,36 @@ SELECT batch_id, row_no, pos, cell,
             THEN TRY_CAST(trim(cell, {WS}) AS DOUBLE) END AS value
 FROM cells
 """.replace("{WS}", WS)
+
+INGEST_PROFILE = SHEET_PRELUDE + """
+, counts AS (
+  SELECT batch_id, count(*) AS data_rows, count(*) FILTER (WHERE ts IS NULL) AS bad_dates,
+         count(*) FILTER (WHERE ts IS NOT NULL AND row_no <> kept_row_no) AS duplicates,
+         count(*) FILTER (WHERE ts IS NOT NULL AND row_no = kept_row_no) AS kept_rows,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM ranked GROUP BY batch_id
+),
+on_grid AS (
+  SELECT k.batch_id, count(*) FILTER (WHERE date_diff('second', c.first_ts, k.ts) % 3600 = 0) AS n_on
+  FROM kept k JOIN counts c USING (batch_id) GROUP BY k.batch_id
+),
+bad AS (
+  SELECT batch_id, list(time_text ORDER BY first_row) AS examples FROM (
+    SELECT batch_id, time_text, first_row,
+           row_number() OVER (PARTITION BY batch_id ORDER BY first_row) AS n
+    FROM (SELECT batch_id, time_text, min(row_no) AS first_row FROM parsed
+          WHERE ts IS NULL AND time_text IS NOT NULL GROUP BY batch_id, time_text))
+  WHERE n <= 10 GROUP BY batch_id
+),
+g AS (
+  SELECT l.batch_id, l.found, c.*, b.examples, o.n_on,
+         CASE WHEN c.first_ts IS NOT NULL THEN date_diff('second', c.first_ts, c.last_ts) // 3600 + 1 END AS gh
+  FROM located l LEFT JOIN counts c USING (batch_id) LEFT JOIN on_grid o USING (batch_id)
+  LEFT JOIN bad b USING (batch_id)
+)
+SELECT batch_id, found, coalesce(data_rows, 0) AS data_rows, coalesce(bad_dates, 0) AS bad_dates,
+       coalesce(examples, []::VARCHAR[]) AS bad_examples, coalesce(duplicates, 0) AS duplicates,
+       first_ts, last_ts, gh AS grid_hours, gh - coalesce(n_on, 0) AS filled_hours,
+       coalesce(kept_rows, 0) AS kept_rows
+FROM g
+"""

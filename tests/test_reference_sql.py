@@ -102,6 +102,10 @@ def _rows(df_pandas):
             return v.isoformat()
         if isinstance(v, dt.date):
             return dt.datetime(v.year, v.month, v.day).isoformat()
+        if hasattr(v, "tolist"):
+            v = v.tolist()
+        if isinstance(v, (list, tuple)):
+            return tuple(v)
         if hasattr(v, "item"):
             v = v.item()
         if isinstance(v, (int, float)) and not isinstance(v, bool):
@@ -115,3 +119,9 @@ def test_rollups_views_and_history_match_reference(spark, sf001, duck_all, name,
     a = job(spark, sf001).toPandas()
     b = duck_all.execute(getattr(reference_sql, name)).df()[list(a.columns)]
     assert _rows(a) == _rows(b)
+
+
+def test_ingest_profile_matches_reference(spark, sf001, duck_sheets):
+    a = sheets.ingest_profile(spark, sf001).toPandas()
+    b = duck_sheets.execute(sheets_reference_sql.INGEST_PROFILE).df()[list(a.columns)]
+    assert len(a) > 0 and _rows(a) == _rows(b)
