@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from airgrid.rules import Rules
@@ -14,9 +15,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    # A running session refuses to change this setting, so an unset one is given to the builder.
+    if not SparkConf().get("spark.checkpoint.dir", None):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airgrid-ckpt-"))
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airgrid-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     return configure(s)
 
