@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from airgrid.llm.components import connected_components
 from airgrid.llm.shingles import mix, shingle_sets, text_batches
-from airgrid.llm.tables import documents, stage
+from airgrid.llm.tables import documents, rows_near, stage
 
 MISS_RATE = 1e-6
 SIGNATURE_PLACES = 360
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     blocks = hoods.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("n_blocks"))
     members = (hoods.join(blocks, "component")
                .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).cast("int")))
-    sets = texts.join(members, "doc_id").mapInArrow(
+    sets = rows_near(texts, hoods).join(members, "doc_id").mapInArrow(
         lambda b: _with_sets(words, b), "doc_id long, component long, n_blocks int, block int, shingles array<long>")
     other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
     meetings = (sets.select("component", "block", "doc_id", "shingles", other)
@@ -207,8 +207,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = meetings.mapInArrow(lambda b: _compared(percent, b), "a long, b long")
     found = connected_components(links).select(F.col("id").alias("class_id"), "component")
 
-    groups = (first.join(found, "class_id", "left")
-              .select("set_a", "set_b", F.coalesce("component", "class_id").alias("component_id")))
+    # Staged, so that the join below can split a class that holds many rows.
+    groups = stage(first.join(found, "class_id", "left").select(
+        "set_a", "set_b", F.coalesce("component", "class_id").alias("component_id")), "groups")
     return (signed.join(groups, ["set_a", "set_b"], "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

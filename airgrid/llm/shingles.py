@@ -36,7 +36,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 _up, _down = _powers(int(BASE), BATCH_BYTES), _powers(pow(int(BASE), -1, 2**64), BATCH_BYTES)
 
 
-def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of `texts`, and where each text's words end."""
     global _up, _down
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
@@ -54,7 +54,7 @@ def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of `words` words.
 
     A text with fewer words has one shingle of them all; one without words has none."""
-    hashes, ends = _word_hashes(texts)
+    hashes, ends = word_hashes(texts)
     n = max(0, len(hashes) - words + 1)
     runs = np.zeros(n, np.uint64)
     for i in range(words):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airgrid.session import new_run_dir
 from airgrid.sources.tables import read_table
 
+MARKS = 1 << 22
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -16,6 +17,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def rows_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `doc_id` may be in `ids`, found without moving the others.
+
+    Ids are reduced to marks, of which there are at most MARKS, so their table is safe
+    to broadcast at any size. Joining the result with `ids` then shuffles few texts."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("_mark")
+    marks = F.broadcast(ids.select(mark).distinct())
+    return docs.join(marks, mark == marks["_mark"], "left_semi")
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once below the shared work folder and read it back.
 
