@@ -72,8 +72,8 @@ def _separate_collisions(docs: DataFrame, keyed: DataFrame, repeated: DataFrame,
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, with all their columns."""
-    stay = exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi")
+    stay = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_stays"))
+    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_stays")), "left_semi")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

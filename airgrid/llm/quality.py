@@ -122,9 +122,17 @@ def folder_voters(spark: SparkSession, folder: str) -> Voters | None:
 
 
 def drop_low_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
-    """The rows of `docs` that score 0.5 or more, with all their columns."""
-    low = score_quality(docs, voters).filter("score < 0.5").select("doc_id")
-    return docs.join(low, "doc_id", "left_anti")
+    """The rows of `docs` that score 0.5 or more, with all their columns. Without voters all stay."""
+    if voters is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_batches(batch):
+                yield part.filter(pa.array(vote(shared.value, texts) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
