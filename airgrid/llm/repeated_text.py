@@ -109,40 +109,60 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "place", "slice", "slices", "before", "suffix"])
 
 
-def _repeats(rows: list[dict]) -> pa.RecordBatch:
-    """For each suffix the bytes of its text that repeated runs around it cover."""
+def _around(before: list[bytes], suffixes: list[bytes], part: np.ndarray, parts: np.ndarray):
+    """Hash, suffix number and start of the runs around some suffixes that their slices look at."""
     width = STARTS - 1 + LENGTH
-    text = b"".join(r["before"].rjust(STARTS - 1, b"\0") + r["suffix"].ljust(LENGTH, b"\0") for r in rows)
+    text = b"".join(b.rjust(STARTS - 1, b"\0") + s.ljust(LENGTH, b"\0") for b, s in zip(before, suffixes, strict=True))
     column = np.arange(STARTS)
     # A run around two anchors appears twice; told apart by where it starts, it only equals runs of other places.
     hashes = _run_hashes(np.frombuffer(text, np.uint8).reshape(-1, width), LENGTH) ^ mix(column.astype(np.uint64) + np.uint64(1))
-    before, after, part, parts = (np.array(x)[:, None] for x in zip(*(
-        (len(r["before"]), len(r["suffix"]), r["slice"], r["slices"]) for r in rows)))
-    real = (column >= STARTS - 1 - before) & (column + HEAD <= after) & (column * parts // STARTS == part)
-    _, index, counts = np.unique(hashes[real], return_inverse=True, return_counts=True)
-    again = np.zeros(real.shape, bool)
-    again[real] = counts[index] > 1
-    found = np.flatnonzero(again.any(1))
-    place = np.array([r["place"] for r in rows])[found] - STARTS + 1
-    first, last = again[found].argmax(1), STARTS - 1 - again[found, ::-1].argmax(1)
-    return pa.RecordBatch.from_arrays([pa.array([rows[i]["doc_id"] for i in found], pa.int64()),
-                                       pa.array(place + first), pa.array(place + last + LENGTH)], ["doc_id", "start", "end"])
+    starts = STARTS - 1 - np.array([len(b) for b in before])[:, None]
+    ends = np.array([len(s) for s in suffixes])[:, None] - HEAD
+    row, start = np.nonzero((column >= starts) & (column <= ends) & (column * parts[:, None] // STARTS == part[:, None]))
+    return hashes[row, start], row, start
+
+
+def _repeats(columns: dict[str, list]) -> pa.RecordBatch:
+    """For each suffix the bytes of its text that repeated runs around it cover.
+
+    Bytes are turned into hashes a portion at a time; of a divided head only a slice's hashes are held."""
+    part, parts = np.array(columns["slice"]), np.array(columns["slices"])
+    found = []
+    for at in range(0, len(part), COMPARED_AT_ONCE):
+        some = slice(at, at + COMPARED_AT_ONCE)
+        hashes, row, start = _around(columns["before"][some], columns["suffix"][some], part[some], parts[some])
+        found.append((hashes, row + at, start))
+    hashes, row, start = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    row, start = row[again], start[again]
+    # Rows come in order, and the starts of each row too.
+    edge = np.flatnonzero(np.diff(row, prepend=-1))
+    last = np.append(edge[1:], len(row)) - 1 if len(row) else edge
+    place = np.array(columns["place"])[row[edge]] - STARTS + 1
+    return pa.RecordBatch.from_arrays([pa.array(np.array(columns["doc_id"])[row[edge]], pa.int64()),
+                                       pa.array(place + start[edge]), pa.array(place + start[last] + LENGTH)],
+                                      ["doc_id", "start", "end"])
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares suffixes in portions that never part equal heads of one slice."""
-    rows: list[dict] = []
-    key = None
+    held: dict[str, list] = {}
     for batch in batches:
-        for row in batch.to_pylist():
-            if (new := (row["suffix"][:HEAD], row["slice"])) != key:
-                if len(rows) >= COMPARED_AT_ONCE:
-                    yield _repeats(rows)
-                    rows = []
-                key = new
-            rows.append(row)
-    if rows:
-        yield _repeats(rows)
+        for start in range(0, batch.num_rows, COMPARED_AT_ONCE):
+            for name, values in batch.slice(start, COMPARED_AT_ONCE).to_pydict().items():
+                held.setdefault(name, []).extend(values)
+            suffixes, slices = held["suffix"], held["slice"]
+            end = len(slices) - 1
+            while end and suffixes[end - 1][:HEAD] == suffixes[-1][:HEAD] and slices[end - 1] == slices[-1]:
+                end -= 1
+            if end:  # the last head may go on in the next portion
+                yield _repeats({name: values[:end] for name, values in held.items()})
+                held = {name: values[end:] for name, values in held.items()}
+    if held.get("slice"):
+        yield _repeats(held)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +201,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                      "repeated-heads")
     open_anchors = stage(rows_near(single, repeated, "head").join(repeated, "head").groupBy("doc_id").agg(
         F.collect_list(F.struct("place", "slices")).alias("anchors")), "open-anchors")
-    suffixes = rows_near(texts, open_anchors).join(open_anchors, "doc_id").mapInArrow(
-        _suffixes, "doc_id long, place int, slice int, slices int, before binary, suffix binary")
+    # Staged, since finding the splitters reads the suffixes once more.
+    suffixes = stage(rows_near(texts, open_anchors).join(open_anchors, "doc_id").mapInArrow(
+        _suffixes, "doc_id long, place int, slice int, slices int, before binary, suffix binary"), "suffixes")
     head = F.substring("suffix", 1, HEAD)
     spans = stage(suffixes.repartitionByRange(head, "slice").sortWithinPartitions(head, "slice")
                   .mapInArrow(_compared, "doc_id long, start long, end long")
