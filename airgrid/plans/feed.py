@@ -19,6 +19,7 @@ from airgrid.operators.sizing import checked_broadcast
 from airgrid.operators.windows import nowcast as nowcast_rows
 from airgrid.operators.windows import rolling_mean as rolling_rows
 from airgrid.operators.windows import with_windows
+from airgrid.plans.outputs import write_report, written
 from airgrid.rules import Rules
 from airgrid.sources.tables import read_table
 from airgrid.sources.tables import readings as read_readings
@@ -185,31 +186,29 @@ def series_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reports --------------------------------------------------------------
 
 def ica_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly index per station and pollutant."""
-    return FeedPlan(spark, folder).ica_hourly
+    """Write the hourly index per station and pollutant."""
+    return written(FeedPlan(spark, folder).ica_hourly, "ica_hourly")
 
 
 def nom_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly regulated concentration and health category."""
-    return FeedPlan(spark, folder).nom_hourly
+    """Write the hourly regulated concentration and health category."""
+    return written(FeedPlan(spark, folder).nom_hourly, "nom_hourly")
 
 
 def nom_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily regulated concentration and health category."""
-    return FeedPlan(spark, folder).nom_daily
+    """Write the daily regulated concentration and health category; days are also stored as `yyyy-MM-dd`."""
+    return written(FeedPlan(spark, folder).nom_daily, "nom_daily")
 
 
 def ica_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily index from the daily mean."""
-    return FeedPlan(spark, folder).ica_daily
+    """Write the daily index from the daily mean."""
+    return written(FeedPlan(spark, folder).ica_daily, "ica_daily")
 
 
 # ---- jobs that write ------------------------------------------------------------
 
 def write_reports(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Compute the four reports of the folder's feed and write each below `out`."""
-    from airgrid.plans.outputs import write_report
-
     plan = FeedPlan(spark, folder)
     paths = {}
     for report in ("ica_hourly", "nom_hourly", "ica_daily", "nom_daily"):

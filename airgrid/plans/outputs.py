@@ -8,6 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from airgrid.session import new_run_dir
+
+
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows of equal `columns` together for writing; a large group is split over several tasks."""
+    return rows.hint("rebalance", *[F.col(c) for c in columns])
 
 
 def write_report(rows: DataFrame, target: str) -> None:
@@ -15,9 +23,19 @@ def write_report(rows: DataFrame, target: str) -> None:
     out = rows
     if period == "day":
         out = out.withColumn("day_text", F.date_format("day", "yyyy-MM-dd"))
-    (out.withColumn("month", F.date_format(F.col(period), "yyyy-MM")).repartition("month")
-     .sortWithinPartitions("month", period).write.mode("overwrite").partitionBy("month").parquet(target))
+    (spread_by(out.withColumn("month", F.date_format(F.col(period), "yyyy-MM")),
+     "month").sortWithinPartitions("month", period).write.mode("overwrite").partitionBy("month").parquet(target))
+
+
+def read_report(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """A written report with the columns of `schema`; an empty report has no rows."""
+    stored = StructType([*schema.fields]).add("month", StringType())
+    return spark.read.schema(stored).parquet(target).select(*schema.names)
 
 
-def read_report(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+def written(rows: DataFrame, report: str) -> DataFrame:
+    """Write a report below the shared work folder and return it as read back."""
+    spark = rows.sparkSession
+    target = new_run_dir(spark, report)
+    write_report(rows, target)
+    return read_report(spark, target, rows.schema)

@@ -524,10 +524,12 @@ SELECT *, 'new' FROM winners
 """
 
 DATA_CAPTURE_MONTHLY = FEED_PRELUDE + """
-SELECT batch_id, station, pollutant, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS grid_hours,
-       count(nom_value) AS valid_hours, count(nom_value) / count(*) AS capture,
-       count(nom_value) / count(*) >= 0.75 AS complete
-FROM grid GROUP BY batch_id, station, pollutant, CAST(date_trunc('month', ts) AS DATE)
+, months AS (SELECT station, pollutant, CAST(date_trunc('month', ts) AS DATE) AS month,
+                    count(DISTINCT CASE WHEN nom_value IS NOT NULL THEN ts END) AS valid_hours
+             FROM grid GROUP BY station, pollutant, CAST(date_trunc('month', ts) AS DATE))
+SELECT station, pollutant, month, CAST(day(last_day(month)) * 24 AS BIGINT) AS month_hours, valid_hours,
+       valid_hours / (day(last_day(month)) * 24) AS capture, valid_hours / (day(last_day(month)) * 24) >= 0.75 AS complete
+FROM months
 """
 
 INDEX_HOURS_MONTHLY = REPORT_CTES + """

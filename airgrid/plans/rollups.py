@@ -157,15 +157,21 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_capture_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Data capture of each series per month: grid hours, hours with a value valid for the
-    category report, their share, and whether the month meets the three-quarter rule."""
-    p = FeedPlan(spark, folder)
-    month = F.trunc(F.to_date("ts"), "month").alias("month")
-    g = p.grid.groupBy("batch_id", "station", "pollutant", month).agg(
-        F.count(F.lit(1)).alias("grid_hours"), F.count("nom_value").alias("valid_hours"))
-    share = F.col("valid_hours") / F.col("grid_hours")
-    return g.select("batch_id", "station", "pollutant", "month", "grid_hours", "valid_hours",
-                    share.alias("capture"), (share >= F.lit(p.rules.coverage)).alias("complete"))
+    """Data capture of each series per month: hours of the calendar month, hours for which some
+    batch has a value valid for the category report, their share, and whether the month meets
+    the three-quarter rule."""
+    p = FeedPlan(spark, folder)
+    return monthly_capture(p.grid, p.rules.coverage)
+
+
+def monthly_capture(grid: DataFrame, coverage: float) -> DataFrame:
+    hours = grid.groupBy("station", "pollutant", "ts").agg(F.max(F.col("nom_value").isNotNull()).alias("valid"))
+    months = hours.groupBy("station", "pollutant", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        F.count_if("valid").alias("valid_hours"))
+    month_hours = (F.dayofmonth(F.last_day("month")) * 24).cast("long")
+    share = F.col("valid_hours") / month_hours
+    return months.select("station", "pollutant", "month", month_hours.alias("month_hours"), "valid_hours",
+                         share.alias("capture"), (share >= F.lit(coverage)).alias("complete"))
 
 
 def index_hours_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.plans.feed import FeedPlan
-from airgrid.plans.outputs import read_report, write_report
+from airgrid.plans.outputs import read_report, spread_by, write_report
 from airgrid.rules import Rules
 from airgrid.session import new_run_dir
 from airgrid.sources.sheets import SheetDecode, clean_from_sheets, header_locate, numeric_coerce, sheet_unpivot
@@ -76,7 +76,7 @@ def ingest(spark: SparkSession, sheets: DataFrame, rules: Rules, out: str) -> di
     d.timed = d.timed.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{out}/{name}" for name in ("readings", "quarantine", "profile")}
     try:
-        (d.readings().withColumn("day", F.to_date("ts")).repartition("day").sortWithinPartitions("day", "ts")
+        (spread_by(d.readings().withColumn("day", F.to_date("ts")), "day").sortWithinPartitions("day", "ts")
          .write.mode("overwrite").partitionBy("day").parquet(paths["readings"]))
         d.rejected().write.mode("overwrite").parquet(paths["quarantine"])
         d.profile().write.mode("overwrite").parquet(paths["profile"])
@@ -111,7 +111,7 @@ def _sheet_report(spark: SparkSession, folder: str, report: str, extra=None) ->
     write_report(rows, target)
     if extra is not None:
         extra(plan, out)
-    return read_report(spark, target, rows.columns)
+    return read_report(spark, target, rows.schema)
 
 
 def sheet_ica_hourly(spark: SparkSession, folder: str) -> DataFrame:
