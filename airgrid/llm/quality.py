@@ -116,9 +116,12 @@ def held_out(of: int, remainder: int):
 
 
 def folder_voters(spark: SparkSession, folder: str) -> Voters | None:
-    """Voters from the folder's quality labels, without the held-out third."""
+    """Voters from the folder's quality labels, without the held-out third.
+
+    Labels are sampled before they meet the texts, so that their table is small enough to broadcast."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    return learn_voters(documents(spark, folder).join(labels.filter(~held_out(3, 1)), "doc_id"))
+    some = labelled_sample(labels.filter(~held_out(3, 1) & F.col("label").isNotNull()), "label", PER_LABEL)
+    return learn_voters(documents(spark, folder).join(F.broadcast(some), "doc_id"))
 
 
 def drop_low_quality(docs: DataFrame, voters: Voters | None) -> DataFrame:
