@@ -2,12 +2,11 @@
 
 from airgrid.functions.bands import (accepted_pair, category_fill, category_severity, ica_fill, ica_index,
                                      nom_category, rule_value, severity_category)
-from airgrid.functions.numbers import (MICRO, coerce_number, exact_mean, nan_to_null, round_half_even_exact,
-                                       to_micro)
+from airgrid.functions.numbers import (coerce_number, nan_to_null, round_half_even_exact, settled_mean)
 from airgrid.functions.text import blank_to_null, is_ok_status, utrim
 
 __all__ = [
-    "MICRO", "accepted_pair", "blank_to_null", "category_fill", "category_severity", "coerce_number",
-    "exact_mean", "ica_fill", "ica_index", "is_ok_status", "nan_to_null", "nom_category",
-    "round_half_even_exact", "rule_value", "severity_category", "to_micro", "utrim",
+    "accepted_pair", "blank_to_null", "category_fill", "category_severity", "coerce_number",
+    "ica_fill", "ica_index", "is_ok_status", "nan_to_null", "nom_category",
+    "round_half_even_exact", "rule_value", "settled_mean", "severity_category", "utrim",
 ]

@@ -10,9 +10,8 @@ from airgrid.functions.text import utrim
 # A plain decimal number: optional sign, digits with at most one point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Means are summed exactly on a fixed point of one millionth of the unit, so the
-# result does not depend on the order in which a cluster adds partial sums.
-MICRO = 1_000_000
+# Significant digits that survive adding a day of hours in any order.
+SUM_DIGITS = 14
 
 
 def coerce_number(cell: Column) -> Column:
@@ -26,27 +25,15 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-# Magnitude from which a value is summed as a double: millionths of it, summed over a day
-# of hours, would no longer fit a long. No real concentration comes near it.
-EXACT_LIMIT = 1e12
+def settled_mean(total: Column, count: Column) -> Column:
+    """Mean from a sum of doubles, without the last bits that depend on the order of adding.
 
-
-def to_micro(col: Column) -> Column:
-    """Value in millionths as a long, for exact sums (values below EXACT_LIMIT)."""
-    return F.when(F.abs(col) < EXACT_LIMIT, F.round(col * F.lit(float(MICRO))).cast("long"))
-
-
-def beyond_exact(col: Column) -> Column:
-    """The part of a sum that cannot be exact: values of EXACT_LIMIT or more, as doubles."""
-    return F.when(F.abs(col) >= EXACT_LIMIT, col)
-
-
-def exact_mean(micro_sum: Column, count: Column, big_sum: Column | None = None) -> Column:
-    """Mean from an exact sum of millionths (plus any values summed as doubles)."""
-    total = F.coalesce(micro_sum, F.lit(0)).cast("double") / F.lit(float(MICRO))
-    if big_sum is not None:
-        total = total + F.coalesce(big_sum, F.lit(0.0))
-    return total / count
+    Decimals of the sum beyond SUM_DIGITS significant digits are rounded off, so a mean that lies
+    on the edge of a band in decimal arithmetic lies on it here too. Digits before the point stay."""
+    decimals = F.greatest(F.lit(SUM_DIGITS - 1) - F.floor(F.log10(F.abs(total))), F.lit(0))
+    scale = F.pow(F.lit(10.0), decimals)
+    # Zero has no magnitude, and the scale of the very smallest doubles is not a finite number.
+    return F.when((total != 0) & (decimals <= 300), F.rint(total * scale) / scale).otherwise(total) / count
 
 
 def round_half_even_exact(x: Column, decimals: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.bands import category_severity, ica_index, let, nom_category, rule_value
-from airgrid.functions.numbers import beyond_exact, exact_mean, round_half_even_exact, to_micro
+from airgrid.functions.numbers import round_half_even_exact, settled_mean
 from airgrid.operators.feed import SERIES
 from airgrid.rules import DAY_HOURS, Rules
 
@@ -116,18 +116,16 @@ def daily_stats(rules: Rules, windowed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("grid_hours"),
         F.count("ica_value").alias("index_hours"),
         F.count("nom_value").alias("category_hours"),
-        F.sum(to_micro(F.col("ica_value"))).alias("ica_micro"),
-        F.sum(beyond_exact(F.col("ica_value"))).alias("ica_big"),
-        F.sum(to_micro(F.col("nom_value"))).alias("nom_micro"),
-        F.sum(beyond_exact(F.col("nom_value"))).alias("nom_big"),
+        F.sum("ica_value").alias("ica_sum"),
+        F.sum("nom_value").alias("nom_sum"),
         F.max("nom_value").alias("max_value"),
         F.max("mean8").alias("max_mean"))
     return g.select(
         *SERIES, "day", "grid_hours", "index_hours", "category_hours",
         F.when(F.col("index_hours") >= need,
-               exact_mean(F.col("ica_micro"), F.col("index_hours"), F.col("ica_big"))).alias("ica_mean"),
+               settled_mean(F.col("ica_sum"), F.col("index_hours"))).alias("ica_mean"),
         F.when(F.col("category_hours") >= need,
-               exact_mean(F.col("nom_micro"), F.col("category_hours"), F.col("nom_big"))).alias("nom_mean"),
+               settled_mean(F.col("nom_sum"), F.col("category_hours"))).alias("nom_mean"),
         "max_value", "max_mean")
 
 

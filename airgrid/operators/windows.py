@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.bands import let
-from airgrid.functions.numbers import beyond_exact, exact_mean, to_micro
+from airgrid.functions.numbers import settled_mean
 from airgrid.operators.feed import SERIES
 from airgrid.rules import CATEGORY_MEAN_HOURS, NOWCAST_HOURS, Rules
 
@@ -49,15 +49,12 @@ def with_windows(grid: DataFrame, rules: Rules) -> DataFrame:
 
     The window functions fill plain columns first; the NowCast formula is then
     evaluated over those columns in a second projection, so generated code stays small."""
-    ica_micro, nom_micro = to_micro(F.col("ica_value")), to_micro(F.col("nom_value"))
     cols = []
     sizes = sorted({r.ica_window for r in rules.pollutants})
     for n in sizes:
-        cols += [F.sum(ica_micro).over(trailing(n)).alias(f"_ica_s{n}"),
-                 F.sum(beyond_exact(F.col("ica_value"))).over(trailing(n)).alias(f"_ica_b{n}"),
+        cols += [F.sum("ica_value").over(trailing(n)).alias(f"_ica_s{n}"),
                  F.count("ica_value").over(trailing(n)).alias(f"_ica_c{n}")]
-    cols += [F.sum(nom_micro).over(trailing(CATEGORY_MEAN_HOURS)).alias("_nom_s8"),
-             F.sum(beyond_exact(F.col("nom_value"))).over(trailing(CATEGORY_MEAN_HOURS)).alias("_nom_b8"),
+    cols += [F.sum("nom_value").over(trailing(CATEGORY_MEAN_HOURS)).alias("_nom_s8"),
              F.count("nom_value").over(trailing(CATEGORY_MEAN_HOURS)).alias("_nom_c8")]
     cols += [F.lag("nom_value", j).over(series_order()).alias(f"_c{j}") for j in range(1, NOWCAST_HOURS)]
     cols += [F.max("nom_value").over(trailing(NOWCAST_HOURS)).alias("_cmax"),
@@ -68,7 +65,7 @@ def with_windows(grid: DataFrame, rules: Rules) -> DataFrame:
     for n in sizes:
         s, cnt = F.col(f"_ica_s{n}"), F.col(f"_ica_c{n}")
         cond = F.col("pollutant").isin([r.pollutant for r in rules.pollutants if r.ica_window == n])
-        m = F.when(cnt >= rules.min_count(n), exact_mean(s, cnt, F.col(f"_ica_b{n}")))
+        m = F.when(cnt >= rules.min_count(n), settled_mean(s, cnt))
         ica_mean = F.when(cond, m) if ica_mean is None else ica_mean.when(cond, m)
         ica_n = F.when(cond, cnt) if ica_n is None else ica_n.when(cond, cnt)
     s8, c8 = F.col("_nom_s8"), F.col("_nom_c8")
@@ -80,7 +77,7 @@ def with_windows(grid: DataFrame, rules: Rules) -> DataFrame:
     w = w.select(*grid.columns, *[f"_c{j}" for j in range(1, NOWCAST_HOURS)],
                  ica_mean.alias("ica_mean"), ica_n.cast("int").alias("ica_n"),
                  F.when(c8 >= rules.min_count(CATEGORY_MEAN_HOURS),
-                        exact_mean(s8, c8, F.col("_nom_b8"))).alias("mean8"),
+                        settled_mean(s8, c8)).alias("mean8"),
                  F.when(ok, nowcast_weight(F.col("_cmax"), F.col("_cmin"))).alias("nowcast_weight"))
     nc = let(F.col("nowcast_weight"), lambda w: F.when(w.isNotNull(), nowcast_mean(lags, w)))
     return w.select(*grid.columns, "ica_mean", "ica_n", "mean8", "nowcast_weight", nc.alias("nowcast"))

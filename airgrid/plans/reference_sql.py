@@ -50,14 +50,10 @@ grid AS (
 ),
 win AS (
   SELECT g.*, r.ica_window, r.divisor, r.decimals, r.report_unit, r.nowcast_factor,
-    sum(CASE WHEN abs(ica_value) < 1e12 THEN CAST(round(ica_value * 1000000) AS BIGINT) END) OVER w1 AS s1, count(ica_value) OVER w1 AS c1,
-    sum(CASE WHEN abs(ica_value) < 1e12 THEN CAST(round(ica_value * 1000000) AS BIGINT) END) OVER w8 AS s8, count(ica_value) OVER w8 AS c8,
-    sum(CASE WHEN abs(ica_value) < 1e12 THEN CAST(round(ica_value * 1000000) AS BIGINT) END) OVER w24 AS s24, count(ica_value) OVER w24 AS c24,
-    sum(CASE WHEN abs(nom_value) < 1e12 THEN CAST(round(nom_value * 1000000) AS BIGINT) END) OVER w8 AS n8, count(nom_value) OVER w8 AS nc8,
-    sum(CASE WHEN abs(ica_value) >= 1e12 THEN ica_value END) OVER w1 AS b1,
-    sum(CASE WHEN abs(ica_value) >= 1e12 THEN ica_value END) OVER w8 AS b8,
-    sum(CASE WHEN abs(ica_value) >= 1e12 THEN ica_value END) OVER w24 AS b24,
-    sum(CASE WHEN abs(nom_value) >= 1e12 THEN nom_value END) OVER w8 AS nb8,
+    sum(CAST(ica_value AS DECIMAL(38, 6))) OVER w1 AS s1, count(ica_value) OVER w1 AS c1,
+    sum(CAST(ica_value AS DECIMAL(38, 6))) OVER w8 AS s8, count(ica_value) OVER w8 AS c8,
+    sum(CAST(ica_value AS DECIMAL(38, 6))) OVER w24 AS s24, count(ica_value) OVER w24 AS c24,
+    sum(CAST(nom_value AS DECIMAL(38, 6))) OVER w8 AS n8, count(nom_value) OVER w8 AS nc8,
     max(nom_value) OVER w12 AS cmax, min(nom_value) OVER w12 AS cmin,
     lag(nom_value, 1) OVER w AS l1, lag(nom_value, 2) OVER w AS l2, lag(nom_value, 3) OVER w AS l3,
     lag(nom_value, 4) OVER w AS l4, lag(nom_value, 5) OVER w AS l5, lag(nom_value, 6) OVER w AS l6,
@@ -72,11 +68,11 @@ win AS (
 ),
 means AS (
   SELECT *,
-    CASE ica_window WHEN 1 THEN CASE WHEN c1 >= 1 THEN (coalesce(s1, 0)::DOUBLE / 1000000.0 + coalesce(b1, 0)) / c1 END
-                    WHEN 8 THEN CASE WHEN c8 >= 6 THEN (coalesce(s8, 0)::DOUBLE / 1000000.0 + coalesce(b8, 0)) / c8 END
-                    WHEN 24 THEN CASE WHEN c24 >= 18 THEN (coalesce(s24, 0)::DOUBLE / 1000000.0 + coalesce(b24, 0)) / c24 END END AS ica_mean,
+    CASE ica_window WHEN 1 THEN CASE WHEN c1 >= 1 THEN s1::DOUBLE / c1 END
+                    WHEN 8 THEN CASE WHEN c8 >= 6 THEN s8::DOUBLE / c8 END
+                    WHEN 24 THEN CASE WHEN c24 >= 18 THEN s24::DOUBLE / c24 END END AS ica_mean,
     CASE ica_window WHEN 1 THEN c1 WHEN 8 THEN c8 WHEN 24 THEN c24 END AS ica_n,
-    CASE WHEN nc8 >= 6 THEN (coalesce(n8, 0)::DOUBLE / 1000000.0 + coalesce(nb8, 0)) / nc8 END AS mean8,
+    CASE WHEN nc8 >= 6 THEN n8::DOUBLE / nc8 END AS mean8,
     CASE WHEN nowcast_factor IS NOT NULL AND k >= 11
           AND (CASE WHEN nom_value IS NULL THEN 0 ELSE 1 END + CASE WHEN l1 IS NULL THEN 0 ELSE 1 END
                + CASE WHEN l2 IS NULL THEN 0 ELSE 1 END) >= 2
@@ -147,17 +143,15 @@ DAILY_PRELUDE = FEED_PRELUDE + """
 , daily AS (
   SELECT batch_id, station, pollutant, CAST(ts AS DATE) AS day,
          any_value(divisor) AS divisor, any_value(decimals) AS decimals, any_value(report_unit) AS report_unit,
-         count(ica_value) AS ic, sum(CASE WHEN abs(ica_value) < 1e12 THEN CAST(round(ica_value * 1000000) AS BIGINT) END) AS isum,
-         count(nom_value) AS nc, sum(CASE WHEN abs(nom_value) < 1e12 THEN CAST(round(nom_value * 1000000) AS BIGINT) END) AS nsum,
-         sum(CASE WHEN abs(ica_value) >= 1e12 THEN ica_value END) AS ibig,
-         sum(CASE WHEN abs(nom_value) >= 1e12 THEN nom_value END) AS nbig,
+         count(ica_value) AS ic, sum(CAST(ica_value AS DECIMAL(38, 6))) AS isum,
+         count(nom_value) AS nc, sum(CAST(nom_value AS DECIMAL(38, 6))) AS nsum,
          max(nom_value) AS maxv, max(mean8) AS max8
   FROM nowc GROUP BY batch_id, station, pollutant, CAST(ts AS DATE)
 )
 """
 
 ICA_DAILY = DAILY_PRELUDE + """
-, c AS (SELECT batch_id, day, station, pollutant, ((coalesce(isum, 0)::DOUBLE / 1000000.0 + coalesce(ibig, 0)) / ic) / divisor AS c
+, c AS (SELECT batch_id, day, station, pollutant, (isum::DOUBLE / ic) / divisor AS c
         FROM daily WHERE ic >= 18)
 SELECT batch_id, day, station, pollutant, ica FROM (
   SELECT c.*, CAST(round_even(((b.i_hi - b.i_lo)::DOUBLE / (b.c_hi - b.c_lo)) * (c.c - b.c_lo) + b.i_lo, 0)
@@ -172,7 +166,7 @@ NOM_DAILY = DAILY_PRELUDE + f"""
   SELECT batch_id, day, station, pollutant, report_unit, decimals,
          CASE WHEN pollutant IN ('O3', 'NO2', 'SO2') THEN maxv
               WHEN pollutant = 'CO' THEN max8
-              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN (coalesce(nsum, 0)::DOUBLE / 1000000.0 + coalesce(nbig, 0)) / nc END
+              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN nsum::DOUBLE / nc END
          / divisor AS c
   FROM daily
 ),
@@ -211,8 +205,8 @@ SELECT batch_id, station, pollutant, ts, wt AS weight, nowcast FROM nowc WHERE n
 
 DAILY_MEAN = DAILY_PRELUDE + """
 SELECT batch_id, station, pollutant, day,
-       CASE WHEN ic >= 18 THEN (coalesce(isum, 0)::DOUBLE / 1000000.0 + coalesce(ibig, 0)) / ic END AS ica_mean,
-       CASE WHEN nc >= 18 THEN (coalesce(nsum, 0)::DOUBLE / 1000000.0 + coalesce(nbig, 0)) / nc END AS nom_mean
+       CASE WHEN ic >= 18 THEN isum::DOUBLE / ic END AS ica_mean,
+       CASE WHEN nc >= 18 THEN nsum::DOUBLE / nc END AS nom_mean
 FROM daily WHERE ic >= 18 OR nc >= 18
 """
 
@@ -275,7 +269,7 @@ nom_rep AS (
     FROM h_conc h WHERE concentration IS NOT NULL) x
   LEFT JOIN categories k ON k.category = x.category
 ),
-ica_day_c AS (SELECT batch_id, day, station, pollutant, ((coalesce(isum, 0)::DOUBLE / 1000000.0 + coalesce(ibig, 0)) / ic) / divisor AS c
+ica_day_c AS (SELECT batch_id, day, station, pollutant, (isum::DOUBLE / ic) / divisor AS c
               FROM daily WHERE ic >= 18),
 ica_day AS (
   SELECT batch_id, day, station, pollutant, ica FROM (
@@ -289,7 +283,7 @@ d_basis AS (
   SELECT batch_id, day, station, pollutant, report_unit, decimals,
          CASE WHEN pollutant IN ('O3', 'NO2', 'SO2') THEN maxv
               WHEN pollutant = 'CO' THEN max8
-              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN (coalesce(nsum, 0)::DOUBLE / 1000000.0 + coalesce(nbig, 0)) / nc END
+              WHEN pollutant IN ('PM10', 'PM2.5') AND nc >= 18 THEN nsum::DOUBLE / nc END
          / divisor AS c
   FROM daily
 ),

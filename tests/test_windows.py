@@ -74,9 +74,15 @@ def test_grid_fills_gaps_and_drops_off_grid(spark, rules):
 def test_single_window_operator(spark, rules):
     """All trailing windows share one Window node after a single exchange by series."""
     w = _windowed(spark, rules, "O3", "ppb", [1.0] * 30)
-    plan = w._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
+    plan = w._jdf.queryExecution().optimizedPlan().toString()
+    # One for the gaps between readings, one for all trailing windows.
+    assert plan.count("Window [") == 2
+
+
+@pytest.mark.parametrize("value", [9.9e11, 4e-7, 1e300, 58.1])
+def test_mean_of_equal_hours_at_any_magnitude(spark, rules, value):
+    last = _windowed(spark, rules, "SO2", "ppb", [value] * 24).where("k = 23").first()
+    assert last["ica_mean"] == pytest.approx(value, rel=1e-13)
 
 
 def test_absurd_values_do_not_overflow(spark, rules):
