@@ -12,14 +12,7 @@ from pyspark.sql import functions as F
 
 from airgrid.functions.bands import severity_category
 from airgrid.operators.sizing import checked_broadcast
-from airgrid.rules import MAX_RULE_ROWS, Rules
-
-
-def small_table(df: DataFrame, limit: int = MAX_RULE_ROWS) -> DataFrame:
-    """Broadcast a dimension table after checking that it is small; otherwise leave the
-    join strategy to the planner (adaptive execution still converts it when it fits)."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+from airgrid.rules import Rules
 
 
 def _worst(rules: Rules, rows: DataFrame, keys: list[str], counted: str = "n_series") -> DataFrame:
@@ -53,7 +46,7 @@ def station_worst(rules: Rules, report: DataFrame, series: DataFrame, period: st
 
 
 def zone_members(zones: DataFrame) -> DataFrame:
-    return small_table(zones.select("zone", "station").distinct())
+    return zones.select("zone", "station").distinct()
 
 
 def zone_worst(rules: Rules, report: DataFrame, series: DataFrame, zones: DataFrame, period: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Broadcasts behind a measured size.
 
 A table derived from the data (one row per batch, per station, ...) is small in
-practice but has no bound by construction. `checked_broadcast` counts its rows
-(stopping once the limit is passed) and marks it for broadcast only under the
-limit; above it the planner's shuffle join is kept. Nothing is cached, so a
-long-running session holds no memory for it; the job that uses the table
-recomputes it, which costs one more pass over the few columns it reads.
+practice but has no bound by construction. `checked_broadcast` writes it once
+below the shared work folder, so that it is computed once, and marks it for
+broadcast only if its files are small; otherwise the join shuffles.
 """
 
 from __future__ import annotations
@@ -13,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a derived dimension table that may be sent to every executor.
-BROADCAST_ROWS = 2_000_000
+from airgrid.session import new_run_dir
 
+# Size on disk up to which a derived table may be sent to every executor.
+BROADCAST_BYTES = 32 << 20
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """(table, broadcast?) for a small derived table."""
-    n = df.limit(max_rows + 1).count()
-    return (F.broadcast(df), True) if n <= max_rows else (df, False)
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """(stored table, broadcast?) for a small derived table."""
+    spark = df.sparkSession
+    target = new_run_dir(spark, "derived")
+    df.write.parquet(target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stored = spark.read.schema(df.schema).parquet(target)
+    small = files.getContentSummary(path).getLength() <= max_bytes
+    return (F.broadcast(stored) if small else stored), small

@@ -54,6 +54,8 @@ class FeedPlan:
 
     @cached_property
     def grid(self) -> DataFrame:
+        if self._bounds is not None:  # a stored table, whose size the planner knows
+            return hourly_grid(self.clean, self._bounds, bounds_broadcast=False)
         bounds, small = checked_broadcast(self.bounds)
         return hourly_grid(self.clean, bounds, small)
 

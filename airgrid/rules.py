@@ -1,7 +1,7 @@
 """Regulatory rule set: accepted series, index bands, category bands and colours.
 
 The rules are small, fixed-size dimension tables. They are read once on the
-driver (after a size check), frozen, and compiled into column expressions, so
+driver, frozen, and compiled into column expressions, so
 the band lookups run as generated code inside each stage instead of as joins.
 """
 
@@ -13,9 +13,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-# Rule tables never grow with the data; anything larger is a misconfiguration.
-MAX_RULE_ROWS = 10_000
-
 # Minimum share of a window's hours that must hold a value.
 DEFAULT_COVERAGE = 0.75
 
@@ -150,7 +147,7 @@ class Rules:
                   "ica_colors": "lo,hi,fill"}
         parts = None
         for name, cols in tables.items():
-            df = (spark.read.schema(RULE_SCHEMAS[name]).parquet(f"{path}/{name}.parquet").limit(MAX_RULE_ROWS + 1)
+            df = (spark.read.schema(RULE_SCHEMAS[name]).parquet(f"{path}/{name}.parquet")
                   .select(F.lit(name).alias("t"), F.to_json(F.struct(*cols.split(","))).alias("j")))
             parts = df if parts is None else parts.unionByName(df)
         fetched: dict[str, list] = {name: [] for name in tables}
@@ -158,8 +155,6 @@ class Rules:
             fetched[t].append(j)
 
         def rows(name: str, cols: str) -> list:
-            if len(fetched[name]) > MAX_RULE_ROWS:
-                raise ValueError(f"rule table {name} has more than {MAX_RULE_ROWS} rows")
             keys = cols.split(",")
             got = [tuple(json.loads(j).get(k) for k in keys) for j in fetched[name]]
             # Repeated rows are copies; keep one of each, in a stable order.
