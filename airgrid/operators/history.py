@@ -42,13 +42,16 @@ def latest_batch_wins(new: DataFrame, period: str, keys: tuple[str, ...] = ()) -
     return new.join(top, [*by, "batch_id"], "left_semi")
 
 
-def merge_history(stored: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("report",)) -> DataFrame:
+def merge_history(stored: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("report",),
+                  origin: str = "new") -> DataFrame:
     """Upsert: stored rows whose (keys, period) the new data does not have, plus the new rows.
-    Both frames carry HISTORY_COLUMNS; the result adds `origin` ('history' or 'new')."""
+    Both frames carry HISTORY_COLUMNS; the result adds `origin`: `origin` for new rows, and for
+    stored ones what they carry already, or else 'history'."""
+    before = F.col("origin") if "origin" in stored.columns else F.lit("history").alias("origin")
     touched = new.select(*keys, "period").distinct()
     kept = stored.join(touched, [*keys, "period"], "left_anti")
-    return (kept.select(*HISTORY_COLUMNS, F.lit("history").alias("origin"))
-            .unionByName(new.select(*HISTORY_COLUMNS, F.lit("new").alias("origin"))))
+    return (kept.select(*HISTORY_COLUMNS, before)
+            .unionByName(new.select(*HISTORY_COLUMNS, F.lit(origin).alias("origin"))))
 
 
 def as_history(report: str, rows: DataFrame, period: str) -> DataFrame:

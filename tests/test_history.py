@@ -3,11 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
 
 from airgrid.operators import history as hist
 from airgrid.session import new_run_dir
-from airgrid.sources.history_store import HistoryReadError, HistoryStore
+from airgrid.sources.history_store import HistoryStore
 
 H = dt.datetime(2024, 1, 1)
 ROW = ("report string, period timestamp_ntz, station string, pollutant string, unit string, "
@@ -55,15 +55,27 @@ def test_store_upsert_rewrites_touched_days(spark):
     assert got == [(1, 1, "UTP"), (2, 6, "BINE")]
 
 
+def test_store_leaves_other_days_alone(spark):
+    store = HistoryStore(spark, new_run_dir(spark, "test_store"))
+    store.upsert(_rows(spark, [(1, "BINE", 10.0, "a"), (30, "BINE", 7.0, "a")]), origin="history")
+
+    def files(day):
+        return sorted(f for f in store.stored().inputFiles() if f"day=2024-01-0{day}" in f)
+    before = files(1), files(2)
+    store.upsert(_rows(spark, [(1, "BINE", 12.0, "b")]))
+    after = files(1), files(2)
+    assert before[1] == after[1] and before[0] != after[0]
+    assert sorted(r["origin"] for r in store.stored().collect()) == ["history", "new"]
+
+
 def test_store_fails_on_unreadable_history(spark, tmp_path):
     bad = tmp_path / "history"
     bad.mkdir()
     (bad / "part-0.parquet").write_bytes(b"not parquet")
     store = HistoryStore(spark, str(bad))
-    with pytest.raises(Exception):
-        store.upsert(_rows(spark, [(1, "BINE", 1.0, "x")])).count()
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        store.upsert(_rows(spark, [(1, "BINE", 1.0, "x")]))
     assert (bad / "part-0.parquet").read_bytes() == b"not parquet"
-    assert HistoryReadError and F
 
 
 def test_write_reports_job(spark, tiny):
