@@ -110,7 +110,8 @@ def timed_rows(data: DataFrame) -> DataFrame:
     by_row = Window.partitionBy("batch_id").orderBy("row_no")
     is24 = is_midnight_24(first)
     # Year of the nearest earlier data row whose time is not 24:00 (a struct keeps a null year).
-    prev = F.last(F.when(~is24, F.struct(year_text(first).alias("y"))), ignorenulls=True).over(
+    prev = F.last(F.when(~is24, F.struct(F.coalesce(
+        F.date_format(parse_logger_time(first), "yyyy"), year_text(first)).alias("y"))), ignorenulls=True).over(
         by_row.rowsBetween(Window.unboundedPreceding, -1))
     t = data.select("*", first.alias("time_text"), is24.alias("repaired"), prev.alias("_prev"))
     year = F.when(F.col("_prev").isNull(), year_text(first)).otherwise(F.col("_prev.y"))
