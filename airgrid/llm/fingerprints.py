@@ -119,13 +119,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     document of the one after it."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST_ID)).alias("place")
-    ranges = (docs.select(place).repartitionByRange(F.desc("place")).groupBy(F.spark_partition_id().alias("part"))
+    # A fixed number, or the ids alone would look small enough to Spark for a single range.
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = (docs.select(place).repartitionByRange(n, F.desc("place")).groupBy(F.spark_partition_id().alias("part"))
               .agg(F.max("place").alias("head")))
     # One number for each shuffle partition.
     heads = np.array(sorted((r["head"] for r in ranges.collect()), reverse=True), np.int64)
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place).mapInArrow(
         lambda b: _dealt(heads, b), f"doc_id {id_type}, text string, place long, part int, behind boolean")
-    ordered = (dealt.repartition("part").sortWithinPartitions("part", "behind", F.desc("place"), "text"))
+    ordered = (dealt.repartitionById(n, "part").sortWithinPartitions("part", "behind", F.desc("place"), "text"))
     return ordered.select("part", "behind", "doc_id", "text").mapInArrow(
         _compared, f"doc_id {id_type}, n_chars long, edited_sha256 string, fingerprint string, "
                    "edited_fingerprint string, near_edited double, near_next double")
