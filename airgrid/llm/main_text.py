@@ -7,6 +7,8 @@ of its article, or else of the paths beside it, so that a headline counts with t
 paragraphs it stands over.
 Paths that reach a share of the page's best score are the content. Parts that
 pages mark as something else, such as menus, adverts or comments, never score.
+A name or a form only marks a part, though: around the page's main text it is a
+wrapper, and its mark is dropped.
 """
 
 from __future__ import annotations
@@ -39,42 +41,87 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"
                 "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 SCOPES = set("html body article main section div ul ol dl table tbody thead blockquote nav aside header footer form".split())
 
-OTHER_PARTS = set("head nav footer aside form button select dialog menu object".split())
-OTHER_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo menu nav navbar navigation breadcrumb "
-                  "breadcrumbs sidebar footer cookie cookies consent notice alert popup modal newsletter subscribe "
-                  "share social related comment comments respond reply replies disqus login search pagination".split())
+OTHER_PARTS = set("head nav footer aside button select dialog menu object".split())
+# Parts with much text of their own, which can be longer than the article.
+TEXT_NAMES = set("ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice alert popup "
+                 "modal newsletter subscribe related comment comments respond reply replies disqus".split())
+OTHER_NAMES = TEXT_NAMES | set("banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer share social login "
+                               "search pagination".split())
 HEADERS = {"header", "masthead"}
+# Names such as `has-sidebar` tell what stands beside or in an element, not what it is.
+BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[_-]+[a-z]+")
 
 
 class Element(NamedTuple):
     tag: str
     path: int
     other: bool
+    mark: int
     article: int
 
 
+class Mark(NamedTuple):
+    """A part that its name or a form sets apart, within the part `outer`."""
+    outer: int
+    has_own_text: bool
+
+
 class Block(NamedTuple):
     path: int
     group: int
     text: str
 
 
-def _opened(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, str], int]) -> Element:
-    """The element a start tag opens below `parent`; `other` marks parts that are not the article's text.
+def _opened(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, str], int], marks: list[Mark]) -> Element:
+    """The element a start tag opens below `parent`; `other` marks parts that are never the article's text.
 
-    `paths` numbers tag paths by the parent's number and the tag."""
-    names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+    `paths` numbers tag paths by the parent's number and the tag; `marks` gets the parts set apart by name."""
+    values = (BESIDE.sub(" ", (m[1] or m[2] or m[3] or "").lower()) for m in NAMES.finditer(attributes))
+    names = {w for value in values for w in re.split(r"[\s_-]+", value)}
     path = paths.setdefault((parent.path, tag), len(paths) + 1)
     article = parent.article or path * (tag in ("article", "main"))
-    other = parent.other or tag in OTHER_PARTS or (tag not in ("html", "body", "article", "main") and bool(names & OTHER_NAMES))
-    other |= not article and bool(({tag} | names) & HEADERS)
-    return Element(tag, path, other, article)
+    other = parent.other or tag in OTHER_PARTS or (tag == "header" and not article)
+    mark = parent.mark
+    if tag not in ("html", "body", "article", "main") and (
+            tag == "form" or names & OTHER_NAMES or (not article and names & HEADERS)):
+        marks.append(Mark(mark, bool(names & TEXT_NAMES)))
+        mark = len(marks) - 1
+    return Element(tag, path, other, mark, article)
+
+
+def _set_apart(marks: list[Mark], blocks: list[tuple[int, Block]], articles: set[int]) -> list[bool]:
+    """For each mark, whether its part is not the article's text; mark 0 is the page itself.
+
+    `blocks` come with their marks; `articles` are the marks that article elements stand in. An article outside all
+    marks is the page's own, and all marks hold. Else a part around an article, or with most of the page's prose, is a
+    wrapper. Comments and other parts with text of their own are so only if no other prose is left."""
+    apart = [False] + [True] * (len(marks) - 1)
+    prose, holds = [0] * len(marks), [i in articles for i in range(len(marks))]
+    for mark, block in blocks:
+        prose[mark] += len(block.text) * bool(PUNCTUATION.search(block.text))
+    free, whole, body = prose[0], list(prose), list(prose)
+    for i in range(len(marks) - 1, 0, -1):
+        whole[marks[i].outer] += whole[i]
+        if not marks[i].has_own_text:
+            body[marks[i].outer] += body[i]
+            holds[marks[i].outer] |= holds[i]
+    found = 0 in articles
+    for i, mark in enumerate(marks):
+        if not found and apart[i] and not apart[mark.outer] and not mark.has_own_text and (
+                body[i] >= free if holds[i] else 2 * body[i] > body[0]):
+            apart[i], free, found = False, free + prose[i], i in articles
+    for i, mark in enumerate(marks):
+        if not found and not free and apart[i] and not apart[mark.outer] and (
+                holds[i] or 2 * whole[i] > whole[0]):
+            apart[i], free, found = False, free + prose[i], i in articles
+    return apart
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text that may belong to the article, with their tag paths and the group each path is smoothed in."""
-    root = Element("", 0, False, 0)
+    root = Element("", 0, False, 0, 0)
     paths: dict[tuple[int, str], int] = {}
+    marks, articles = [Mark(0, False)], set()
     stack, blocks, parts, at = [root], [], [], 0
 
     def finish() -> None:
@@ -82,7 +129,7 @@ def text_blocks(page: str) -> list[Block]:
         parts.clear()
         if text and not stack[-1].other:
             parent = stack[-2].path if len(stack) > 1 else 0
-            blocks.append(Block(stack[-1].path, stack[-1].article or parent, text))
+            blocks.append((stack[-1].mark, Block(stack[-1].path, stack[-1].article or parent, text)))
 
     for mark in MARKUP.finditer(page):
         parts.append(page[at:mark.start()])
@@ -106,10 +153,13 @@ def text_blocks(page: str) -> list[Block]:
             elif stack[i].tag in SCOPES:
                 break
         if tag not in VOID:
-            stack.append(_opened(tag, mark[4], stack[-1], paths))
+            stack.append(_opened(tag, mark[4], stack[-1], paths, marks))
+            if tag in ("article", "main") and not stack[-1].other:
+                articles.add(stack[-1].mark)
     parts.append(page[at:])
     finish()
-    return blocks
+    apart = _set_apart(marks, blocks, articles)
+    return [block for mark, block in blocks if not apart[mark]]
 
 
 def main_text(page: str) -> str:

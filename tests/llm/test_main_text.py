@@ -21,6 +21,27 @@ def test_only_the_article_stays():
                                "\n\nQuoted.")
 
 
+def test_wrappers_named_after_their_surroundings():
+    article = "<article><h1>A title</h1><p>The first sentence, and more.</p></article>"
+    prose = "<h1>A title</h1><p>The first sentence, and more.</p>"
+    comments = '<div id="comments"><article><p>First! I have a lot to say, and more to say than the text.</p></article></div>'
+    for start, end in [('<div class="content has-sidebar">', "</div>"), ("<div class='no-sidebar'>", "</div>"),
+                       ("<div id=page_with-banner>", "</div>"), ('<form action="/">', "</form>"),
+                       ('<form><div class="sidebar-right">', "</div></form>"), ('<div class="comments-open">', "</div>")]:
+        side = '<div class="sidebar"><p>Other, news.</p></div><nav>Menu, one.</nav>'
+        for text in (article, prose):
+            assert main_text(f"<body>{start}{text}{side}{end}</body>") == "A title\n\nThe first sentence, and more.", start
+        assert main_text(f"<body>{start}{article}{side}{end}{comments}</body>") == (
+                "A title\n\nThe first sentence, and more."), start
+
+
+def test_long_comments_and_adverts_stay_out():
+    for text in ("<article><p>A short text, whole.</p></article>", "<div><p>A short text, whole.</p></div>"):
+        for name in ("comments", "ad", "cookie-notice", "related"):
+            other = f'<div class="{name}"><article><p>{"Much more text, by others. " * 20}</p></article></div>'
+            assert main_text(f"<body>{text}{other}</body>") == "A short text, whole."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "plain, text < 3", 1), (4, "u", "<p>" * 20_000 + "x", 1),
             (5, "u", "<nav>only</nav>", 1), (6, "u", "<article><p>cut off in the mid", 1), (7, "u", "<div" * 9000, 1)]
