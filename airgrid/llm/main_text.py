@@ -3,8 +3,9 @@
 Every text block of a page has a path of tags from the root. Blocks on the same
 path are alike, so text length and punctuation are added up by path: a path with
 long, punctuated blocks holds prose. A path's score is smoothed with the best
-of its article, or else of the paths beside it, so that a headline counts with the
-paragraphs it stands over.
+of its article, so that a headline counts with the paragraphs it stands over. On
+pages without an article element, the nearest element around the prose and its
+headline stands for it. Other paths are smoothed with those beside them.
 Paths that reach a share of the page's best score are the content. Parts that
 pages mark as something else, such as menus, adverts or comments, never score.
 A name or a form only marks a part, though: around the page's main text it is a
@@ -26,11 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.sources.tables import read_table
 
 THRESHOLD = 0.25
+# Share of a page's prose that its text's element holds; the rest may be stray lines, such as a legal notice.
+PROSE_SHARE = 0.9
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*+)([^<>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*+)*+)>|<[!?][^<>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+WORD = re.compile(r"\w")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -39,6 +43,9 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # A new one of these ends an open one of the same list or row.
 SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
                 "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+HEADLINES = {"h1", "h2"}
+PAGE = {"", "html", "body"}
+CONTAINERS = PAGE | {"section", "div", "form"}
 SCOPES = set("html body article main section div ul ol dl table tbody thead blockquote nav aside header footer form".split())
 
 OTHER_PARTS = set("head nav footer aside button select dialog menu object".split())
@@ -70,6 +77,8 @@ class Block(NamedTuple):
     path: int
     group: int
     text: str
+    element: int
+    is_link: bool
 
 
 def _opened(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, str], int], marks: list[Mark]) -> Element:
@@ -117,49 +126,107 @@ def _set_apart(marks: list[Mark], blocks: list[tuple[int, Block]], articles: set
     return apart
 
 
+def _inside(top: int, outer: list[int]) -> list[bool]:
+    """For each element, whether it is `top` or below it."""
+    inside = [i == top for i in range(len(outer))]
+    for i in range(top + 1, len(outer)):
+        inside[i] = inside[outer[i]]
+    return inside
+
+
+def _around_prose(blocks: list[Block], outer: list[int], tags: list[str]) -> list[Block]:
+    """`blocks` of a page without an article element, with those that belong to its prose in a group of their own.
+
+    These are all in the nearest element around the prose, the last headline before it, and what stands in the nearest
+    element around both. `outer` and `tags` have each element's parent and tag, parents first."""
+    prose = [0] * len(outer)
+    for b in blocks:
+        prose[b.element] += len(b.text) * bool(PUNCTUATION.search(b.text)) * (tags[b.element] not in HEADLINES)
+    for i in range(len(outer) - 1, 0, -1):
+        prose[outer[i]] += prose[i]
+    if not prose[0]:
+        return blocks
+    top = 0
+    for i in range(1, len(outer)):
+        if outer[i] == top and prose[i] >= PROSE_SHARE * prose[0]:
+            top = i
+    while tags[top] not in CONTAINERS:
+        top = outer[top]
+    near = _inside(top, outer)
+    around, headline = near, None
+    if not any(near[b.element] and tags[b.element] == "h1" for b in blocks):
+        first = next(i for i, b in enumerate(blocks) if near[b.element])
+        headline = next((b for b in reversed(blocks[:first]) if tags[b.element] in HEADLINES), None)
+    if headline:
+        above, at = {0}, headline.element
+        while at:
+            above.add(at)
+            at = outer[at]
+        common = top
+        while common not in above:
+            common = outer[common]
+        if tags[common] not in PAGE:
+            around = _inside(common, outer)
+    # Lines that are nothing but links are menus, unless they stand in the text itself.
+    with_links = tags[top] not in PAGE
+    return [b._replace(group=-1) if b is headline or (near[b.element] and with_links) or (
+        around[b.element] and not b.is_link) else b for b in blocks]
+
+
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text that may belong to the article, with their tag paths and the group each path is smoothed in."""
     root = Element("", 0, False, 0, 0)
     paths: dict[tuple[int, str], int] = {}
     marks, articles = [Mark(0, False)], set()
     stack, blocks, parts, at = [root], [], [], 0
+    # Parents and tags of all elements, and the numbers of the open ones.
+    outer, tags, numbers = [0], [""], [0]
+    in_link = has_plain_text = False
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not stack[-1].other:
             parent = stack[-2].path if len(stack) > 1 else 0
-            blocks.append((stack[-1].mark, Block(stack[-1].path, stack[-1].article or parent, text)))
+            blocks.append((stack[-1].mark, Block(stack[-1].path, stack[-1].article or parent, text, numbers[-1], not has_plain_text)))
 
     for mark in MARKUP.finditer(page):
         parts.append(page[at:mark.start()])
+        has_plain_text = has_plain_text or (not in_link and bool(WORD.search(parts[-1])))
         at = mark.end()
         closing, tag = mark[2], (mark[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
             parts.append(" " * (tag == "br"))
+            in_link = not closing if tag == "a" else in_link
             continue
         finish()
+        in_link = has_plain_text = False
         if closing:
             open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
             if open_at:
-                del stack[open_at:]
+                del stack[open_at:], numbers[open_at:]
             continue
         ended = SELF_CLOSING.get(tag, {"p"})
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in ended:
-                del stack[i:]
+                del stack[i:], numbers[i:]
             elif stack[i].tag in SCOPES:
                 break
         if tag not in VOID:
             stack.append(_opened(tag, mark[4], stack[-1], paths, marks))
+            outer.append(numbers[-1])
+            tags.append(tag)
+            numbers.append(len(tags) - 1)
             if tag in ("article", "main") and not stack[-1].other:
                 articles.add(stack[-1].mark)
     parts.append(page[at:])
+    has_plain_text = has_plain_text or not in_link
     finish()
     apart = _set_apart(marks, blocks, articles)
-    return [block for mark, block in blocks if not apart[mark]]
+    kept = [block for mark, block in blocks if not apart[mark]]
+    return kept if any(not apart[i] for i in articles) else _around_prose(kept, outer, tags)
 
 
 def main_text(page: str) -> str:
@@ -175,9 +242,9 @@ def main_text(page: str) -> str:
     score = {p: math.log1p(length[p] / number[p]) * (1 + math.log1p(marks[p] / number[p])) for p in length}
     for b in blocks:
         best[b.group] = max(best[b.group], score[b.path])
-    smooth = {b.path: (score[b.path] + best[b.group]) / 2 for b in blocks}
-    least = THRESHOLD * max(smooth.values(), default=0)
-    return "\n\n".join(b.text for b in blocks if smooth[b.path] >= least)
+    smooth = [(score[b.path] + best[b.group]) / 2 for b in blocks]
+    least = THRESHOLD * max(smooth, default=0)
+    return "\n\n".join(b.text for b, s in zip(blocks, smooth, strict=True) if s >= least)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

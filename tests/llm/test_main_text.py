@@ -42,6 +42,20 @@ def test_long_comments_and_adverts_stay_out():
             assert main_text(f"<body>{text}{other}</body>") == "A short text, whole."
 
 
+def test_short_blocks_of_pages_without_an_article_element():
+    prose = f"<p>{'Some words, and more of them, in a sentence. ' * 9}</p>"
+    short = ("<ul><li>one<li><a href=x>two</a></ul><table><tr><th>Year<th>Sum<tr><td>2001<td>17</table>"
+             "<figure><img src=x><figcaption>A caption</figcaption></figure>")
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>"
+    texts = ["A title", "one", "two", "Year", "Sum", "2001", "17", "A caption"]
+    for page in (f"<div>{menu}</div><div><div><h1>A title</h1></div>{prose}{short}{prose}</div>",
+                 f"<div>{menu}</div><div><div><h1>A title</h1></div><div>{prose}{short}{prose}</div></div>",
+                 f"{menu}<div><h1>A title</h1></div><div>{prose}<h2>Part</h2>{short}</div>",
+                 f"{menu}<section><div><h1>A title</h1></div><div>{prose}</div><div>{short.replace('<a href=x>', '')}</div></section>"):
+        got = main_text(f"<html><body>{page}</body></html>").split("\n\n")
+        assert [t for t in got if len(t) < 100 and t != "Part"] == texts, page
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "plain, text < 3", 1), (4, "u", "<p>" * 20_000 + "x", 1),
             (5, "u", "<nav>only</nav>", 1), (6, "u", "<article><p>cut off in the mid", 1), (7, "u", "<div" * 9000, 1)]
