@@ -1,11 +1,11 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Patterns find the well-formed identifiers. These are the seeds of a bootstrap
-that finds the rest by context: the two words before an identifier form a
-lexical pattern, and every number-like token after the same words is an
-instance of it. Patterns and instances score each other in a few passes over
-their graph; instances of patterns that almost always precede one kind of
-personal data are reported as that kind.
+that finds the rest by context: the words before and after an identifier form
+lexical patterns, and every number-like token or disguised address beside the
+same words is an instance of them. A pattern is trusted by the share of its
+values that are seeds or were found at other places. Instances are reported only
+where they stand beside a trusted pattern.
 
 Everything runs as DataFrame expressions. Texts are scanned where they are
 read; only the few tokens found, with their contexts, are shuffled, and the
@@ -36,10 +36,19 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Tokens with four digits or more may be identifiers in another notation.
+# What may be an identifier in another notation: addresses as in `name(at)example.org` or `name at example dot org`,
+# groups of digits joined by spaces or brackets, and tokens with four digits or more.
+OPEN, CLOSE = r"\s?[(\[{<]\s?", r"\s?[)\]}>]\s?"
+DISGUISED = (rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{OPEN}(?i:at|@){CLOSE}[A-Za-z0-9-]++"
+             rf"(?:(?:\.|{OPEN}(?i:dot|\.){CLOSE}|\s(?i:dot)\s)[A-Za-z0-9-]++)++"
+             r"|\s(?i:at)\s[A-Za-z0-9-]++(?:\s(?i:dot)\s[A-Za-z0-9-]++)++)")
+JOINED = r"(?<!\S)(?=[(0-9])(?:[ ()/.-]{0,3}+[0-9]){7,15}+(?![ ()/.-]{0,3}+[0-9]|[\p{L}_])"
 CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
-CONTEXT = r"(\S+\s+\S+)\s+$"
+# Two words before, one word before, and up to two words after a value.
+BEFORE, CUE, AFTER = r"(\S+\s+\S+)\s+$", r"(\S+)\s+$", r"^\S*\s+(\S+(?:\s+\S+)?)"
 CONTEXT_CHARS = 80
+# Shorter numbers, such as years, have many meanings.
+CLEAR_DIGITS = 7
 
 SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
@@ -103,41 +112,76 @@ def well_formed(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """Seeds and candidates of every text, each with the two words before it."""
+    """Seeds and candidates of every text, each with the words around it."""
     seeds = F.flatten(F.array(*[F.transform(k, _of_kind(k)) for k in KINDS]))
     tokens = F.transform(_located("text", CANDIDATE, None), _of_kind(None))
     both = found.select("doc_id", "text", seeds.alias("seeds"), tokens.alias("tokens"))
     # A token that touches a seed is that seed, or part of it.
     free = F.filter("tokens", lambda t: ~F.exists("seeds", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    near = F.substring(F.col("text"), F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
-                       F.least(F.col("m.start"), F.lit(CONTEXT_CHARS)).cast("int"))
+    before = F.substring(F.col("text"), F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
+                         F.least(F.col("m.start"), F.lit(CONTEXT_CHARS)).cast("int"))
+    after = F.substring(F.col("text"), F.col("m.end").cast("int") + 1, F.lit(CONTEXT_CHARS))
+    contexts = F.array(*[F.concat(F.lit(name), F.lower(F.regexp_extract(near, pattern, 1))) for name, near, pattern in
+                         (("before ", before, BEFORE),)])
+    is_mail = F.when(F.col("m.kind").isNull(), F.col("m.value").rlike(rf"^{DISGUISED}$")).otherwise(F.col("m.kind") == "email")
     return (both.select("doc_id", "text", F.explode(F.concat("seeds", free)).alias("m"))
-            .select("doc_id", "m.kind", "m.start", "m.end", "m.value",
-                    F.lower(F.regexp_extract(near, CONTEXT, 1)).alias("context")))
+            .select("doc_id", "m.kind", "m.start", "m.end", "m.value", is_mail.alias("is_mail"),
+                    F.filter(contexts, lambda c: ~c.endswith(" ")).alias("contexts")))
 
 
-def discovered(mentions: DataFrame, passes: int = 3, min_seeds: int = 5, min_score: float = 0.8) -> DataFrame:
+def _telling(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+    """`patterns` without single words that mostly stand before something else, such as `the`."""
+    cues = stage(patterns.filter(F.col("context").startswith("cue ")), "pii-cues")
+    word = F.explode(F.split(F.lower("text"), r"\s+"))
+    seen = (texts.select(word.alias("word")).join(cues.select(F.expr("substring(context, 5)").alias("word")).distinct(), "word")
+            .groupBy("word").agg(F.count("*").alias("n_seen")).select(F.concat(F.lit("cue "), "word").alias("context"), "n_seen"))
+    telling = cues.join(seen, "context").filter(2 * F.col("n_mentions") >= F.col("n_seen")).drop("n_seen")
+    return patterns.filter(~F.col("context").startswith("cue ")).unionByName(telling)
+
+
+def discovered(mentions: DataFrame, texts: DataFrame, passes: int = 3, min_seeds: int = 5,
+               min_score: float = 0.8) -> DataFrame:
     """Candidates that the bootstrap takes for personal data: doc_id, kind, start, end.
 
-    A pattern's score for a kind is the mean score of its distinct values, where
-    seeds score 1 for their kind; a value's score is that of its best pattern. A
-    pattern counts once it has `min_seeds` distinct seeds. After `passes` rounds,
-    values scored `min_score` or more are reported."""
-    edges = (mentions.filter("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed_kind")))
-    patterns = (edges.filter("seed_kind is not null").groupBy("context", F.col("seed_kind").alias("kind"))
-                .agg(F.count("*").alias("n_seeds")).filter(F.col("n_seeds") >= min_seeds))
-    graph = stage(edges.join(patterns, "context").select("context", "value", "kind", F.col("seed_kind").eqNullSafe(
-        F.col("kind")).alias("is_seed"), F.col("seed_kind").isNull().alias("is_open")), "pattern-graph")
-    scores = graph.select("value", "kind", F.lit(0.0).alias("value_score")).limit(0)
-    for _ in range(passes):
-        weight = F.when(F.col("is_seed"), 1.0).when(F.col("is_open"), F.coalesce("value_score", F.lit(0.0))).otherwise(0.0)
-        scored = (graph.join(scores, ["value", "kind"], "left").groupBy("context", "kind")
-                  .agg(F.avg(weight).alias("pattern_score")))
-        scores = (graph.filter("is_open").join(scored, ["context", "kind"]).groupBy("value", "kind")
-                  .agg(F.max("pattern_score").alias("value_score")))
-    best = (scores.filter(F.col("value_score") >= min_score).groupBy("value")
-            .agg(F.max(F.struct("value_score", "kind")).alias("best")).select("value", "best.kind"))
-    return (mentions.filter("kind is null").drop("kind").join(best, "value").select("doc_id", "kind", "start", "end"))
+    A pattern's score for a kind is the share of its distinct values that are seeds
+    of the kind, or that an earlier pass found at a place where this pattern does not
+    stand. It counts once it has `min_seeds` distinct seeds. Addresses and numbers
+    are scored apart. Values beside a pattern scored `min_score` or more are reported
+    there; a short number only if that share of all its places is such."""
+    place = ["doc_id", "start", "end", "value"]
+    edges = mentions.select("*", F.explode("contexts").alias("context")).drop("contexts").withColumnRenamed("kind", "seed_kind")
+    patterns = (edges.filter("seed_kind is not null").groupBy("context", "is_mail", F.col("seed_kind").alias("kind"))
+                .agg(F.countDistinct("value").alias("n_seeds"), F.count("*").alias("n_mentions"))
+                .filter(F.col("n_seeds") >= min_seeds))
+    patterns = stage(_telling(stage(patterns, "pii-patterns"), texts), "pii-patterns")
+    graph = stage(edges.join(patterns, ["context", "is_mail"]).select(*place, "context", "kind", "seed_kind"), "pii-graph")
+    is_open = F.col("seed_kind").isNull()
+    values = graph.groupBy("context", "kind", "value").agg(
+        F.max(F.coalesce(F.col("seed_kind") == F.col("kind"), F.lit(False))).alias("is_seed"))
+    candidates = graph.filter(is_open)
+    n_digits = F.length(F.regexp_replace("value", "[^0-9]", ""))
+    is_clear = (n_digits >= CLEAR_DIGITS) | F.col("value").rlike(rf"^{DISGUISED}$")
+    short = candidates.filter(~is_clear).select("value").distinct()
+    places = stage(mentions.filter("kind is null").join(short, "value").groupBy("value").agg(F.count("*").alias("n_places")),
+                   "pii-places")
+    confirmed = values.select("context", "kind", "value", F.lit(True).alias("is_confirmed")).limit(0)
+    for i in range(passes):
+        sure = F.col("is_seed") | F.coalesce("is_confirmed", F.lit(False))
+        strong = (values.join(confirmed, ["context", "kind", "value"], "left").groupBy("context", "kind")
+                  .agg(F.avg(sure.cast("double")).alias("score")).filter(F.col("score") >= min_score))
+        hits = (candidates.join(strong, ["context", "kind"]).groupBy(*place)
+                .agg(F.max(F.struct("score", "kind")).alias("best")).select(*place, "best.kind"))
+        hits = stage(hits, "pii-hits")
+        shares = hits.groupBy("value").agg(F.count("*").alias("n_hits")).join(places, "value", "left")
+        kept = shares.filter(F.col("n_places").isNull() | (F.col("n_hits") >= min_score * F.col("n_places")))
+        hits = hits.join(kept.select("value"), "value")
+        if i + 1 < passes:
+            total = hits.groupBy("value", "kind").agg(F.count("*").alias("n_all"))
+            own = candidates.join(hits, [*place, "kind"]).groupBy("context", "kind", "value").agg(F.count("*").alias("n_own"))
+            confirmed = stage(values.join(total, ["value", "kind"]).join(own, ["context", "kind", "value"], "left")
+                              .filter(F.col("n_all") > F.coalesce("n_own", F.lit(0)))
+                              .select("context", "kind", "value", F.lit(True).alias("is_confirmed")), "pii-confirmed")
+    return hits.select("doc_id", "kind", "start", "end")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -154,7 +198,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     mentions = stage(_mentions(found), "pii-mentions")
     listed = mentions.filter("kind is not null").withColumn("base", F.lit(True))
     spans = listed.select("doc_id", "kind", "start", "end", "base").distinct().unionByName(
-        discovered(mentions).distinct().withColumn("base", F.lit(False)))
+        discovered(mentions, found.select("text")).distinct().withColumn("base", F.lit(False)))
     order = reduce(lambda rest, i: rest.when(F.col("kind") == KINDS[i], i), range(1, 4), F.when(F.col("kind") == KINDS[0], 0))
     entry = F.struct(order.alias("rank"), "start", "end", "base", F.concat_ws(":", "kind", "start", "end").alias("name"))
     by_doc = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))

@@ -57,6 +57,28 @@ def test_context_finds_identifiers_in_another_notation(spark):
     assert got[101].spans == "" and all(got[i].n_phone == 1 for i in range(30))
 
 
+def found_by_context(spark, texts):
+    """Values found in each of `texts`, beside seeds of made-up phone numbers and addresses."""
+    seeds = [f"text {i} please call me at +1 555 01000{i} today" for i in range(30)]
+    seeds += [f"w{i} x{i} Tel: +1 555 02000{i}" for i in range(10)]
+    seeds += [f"{i} or write to me{i}@example.org for more" for i in range(10)]
+    seeds += [f"w{i} the +1 555 03000{i} x{i}" for i in range(10)] + ["the one and the other the"] * 20
+    seeds += [f"v{i} u{i} +1 555 04000{i} is mine" for i in range(10)]
+    # Half of what follows these words is no phone number.
+    seeds += [f"room or phone +1 555 0500{i}{i}" for i in range(10)] + [f"room or phone {i}7654321" for i in range(10)]
+    docs = spark.createDataFrame([*enumerate(seeds, 1000), *enumerate(texts)], "doc_id long, text string")
+    spans = {r.doc_id: r.spans for r in personal_data(docs).collect()}
+    assert all(spans[i + 1000] == "" for i, t in enumerate(seeds) if t.startswith("room") and "+" not in t)
+    return [[(k, t[int(a):int(b)]) for k, a, b in (x.split(":") for x in spans[i].split(",") if x)]
+            for i, t in enumerate(texts)]
+
+
+def test_values_are_found_only_beside_trusted_words(spark):
+    texts = ["so call me at 2024 today", "it was in 2024 that", "since 2024 or so", "call me at 555-010-0099 today",
+             "part number 555-010-0099 again", "it is the 7654321 again"]
+    assert found_by_context(spark, texts) == [[], [], [], [("phone", "555-010-0099")], [], []]
+
+
 def test_redaction(spark):
     rows = [(1, "hi é a@b.org, +1 555 0100 200.", 5, "x"), (2, "clean", 99, None), (3, None, None, "y"),
             (4, "10.0.0.1", 8, "z")]
