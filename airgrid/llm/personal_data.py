@@ -43,7 +43,7 @@ DISGUISED = (rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{OPEN}(?i:at|@){CLOSE}
              rf"(?:(?:\.|{OPEN}(?i:dot|\.){CLOSE}|\s(?i:dot)\s)[A-Za-z0-9-]++)++"
              r"|\s(?i:at)\s[A-Za-z0-9-]++(?:\s(?i:dot)\s[A-Za-z0-9-]++)++)")
 JOINED = r"(?<!\S)(?=[(0-9])(?:[ ()/.-]{0,3}+[0-9]){7,15}+(?![ ()/.-]{0,3}+[0-9]|[\p{L}_])"
-CANDIDATE = r"(?<!\S)(?:[^\s0-9]*+[0-9]){4}\S*+"
+CANDIDATE = rf"{DISGUISED}|{JOINED}|(?<!\S)(?:[^\s0-9]*+[0-9]){{4}}\S*+"
 # Two words before, one word before, and up to two words after a value.
 BEFORE, CUE, AFTER = r"(\S+\s+\S+)\s+$", r"(\S+)\s+$", r"^\S*\s+(\S+(?:\s+\S+)?)"
 CONTEXT_CHARS = 80
@@ -122,7 +122,7 @@ def _mentions(found: DataFrame) -> DataFrame:
                          F.least(F.col("m.start"), F.lit(CONTEXT_CHARS)).cast("int"))
     after = F.substring(F.col("text"), F.col("m.end").cast("int") + 1, F.lit(CONTEXT_CHARS))
     contexts = F.array(*[F.concat(F.lit(name), F.lower(F.regexp_extract(near, pattern, 1))) for name, near, pattern in
-                         (("before ", before, BEFORE),)])
+                         (("before ", before, BEFORE), ("cue ", before, CUE), ("after ", after, AFTER))])
     is_mail = F.when(F.col("m.kind").isNull(), F.col("m.value").rlike(rf"^{DISGUISED}$")).otherwise(F.col("m.kind") == "email")
     return (both.select("doc_id", "text", F.explode(F.concat("seeds", free)).alias("m"))
             .select("doc_id", "m.kind", "m.start", "m.end", "m.value", is_mail.alias("is_mail"),

@@ -79,6 +79,16 @@ def test_values_are_found_only_beside_trusted_words(spark):
     assert found_by_context(spark, texts) == [[], [], [], [("phone", "555-010-0099")], [], []]
 
 
+def test_other_notations_and_single_cues(spark):
+    texts = ["call me at (555) 010-0199", "call me at 555 010 0199, please", "or write to name(at)example.org for more",
+             "or write to some.name at example dot org for more", "Tel: 555-0177", "changing words Tel: 0555 0177 12",
+             "new words 555 0188 is mine"]
+    assert found_by_context(spark, texts) == [
+        [("phone", "(555) 010-0199")], [("phone", "555 010 0199")], [("email", "name(at)example.org")],
+        [("email", "some.name at example dot org")], [("phone", "555-0177")], [("phone", "0555 0177 12")],
+        [("phone", "555 0188")]]
+
+
 def test_redaction(spark):
     rows = [(1, "hi é a@b.org, +1 555 0100 200.", 5, "x"), (2, "clean", 99, None), (3, None, None, "y"),
             (4, "10.0.0.1", 8, "z")]
