@@ -8,7 +8,9 @@ the corpus, so the plan is made from it alone, by bin completion: take the
 longest piece left, list the fillings of the room beside it that no other
 filling dominates, and branch on them, least waste first. A filling is used as
 often as the counts allow at once. Best-fit gives the first incumbent, and a
-branch whose waste cannot beat the incumbent is dropped.
+branch whose waste cannot beat the incumbent is dropped. With many lengths the
+search covers the sequences that best-fit leaves worst filled, and more of the
+others as long as that saves none.
 
 Pieces then look up their place by their rank among those of equal length. Ranks
 come from counts in small buckets, so a length that a third of all pieces share
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -150,12 +153,50 @@ def fillings(left: dict[int, int], room: int) -> list[Filling]:
     return sorted(set(found), key=lambda f: (room - sum(f), len(f))) or [(longest,)]
 
 
+def _least_sequences(counts: dict[int, int], capacity: int) -> int:
+    """No plan has fewer sequences than this."""
+    total = sum(n * c for n, c in counts.items())
+    return max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
+
+
+def _worst_filled(plan: list[Pattern], size: int) -> tuple[list[Pattern], list[Pattern]]:
+    """The `size` least filled sequences of `plan`, and the others."""
+    worst, others = [], []
+    for filling, times in sorted(plan, key=lambda p: sum(p[0])):
+        taken = min(times, size)
+        size -= taken
+        worst += [(filling, taken)] * (taken > 0)
+        others += [(filling, times - taken)] * (times > taken)
+    return worst, others
+
+
 def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
     """Fillings and how many sequences use each, together taking exactly `counts` pieces of each length.
 
-    `steps` bounds the search for better plans; any plan it returns is whole."""
+    `steps` bounds each search for a better plan; any plan it returns is whole."""
+    best = _searched(counts, capacity, steps)
+    lower, size = _least_sequences(counts, capacity), 4
+    n_sequences = sum(times for _, times in best)
+    # A search adds one filling a step, so a larger part could not be finished.
+    while n_sequences > lower and size <= min(steps // 2, n_sequences):
+        worst, others = _worst_filled(best, size)
+        part: dict[int, int] = defaultdict(int)
+        for filling, times in worst:
+            for n in filling:
+                part[n] += times
+        better = _searched(part, capacity, steps)
+        saved = size - sum(times for _, times in better)
+        if saved > 0:
+            best, n_sequences = others + better, n_sequences - saved
+        else:
+            size *= 2
+    return best
+
+
+def _searched(counts: dict[int, int], capacity: int, steps: int) -> list[Pattern]:
+    """The best plan that bin completion finds within `steps`, or else that of best-fit."""
     total = sum(n * c for n, c in counts.items())
-    lower = max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
+    lower = _least_sequences(counts, capacity)
     best = best_fit(counts, capacity)
     best_size = sum(times for _, times in best)
 

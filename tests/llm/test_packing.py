@@ -37,6 +37,16 @@ def test_search_beats_best_fit():
     assert size(plan_sequences(counts, 10)) == -(-sum(n * c for n, c in counts.items()) // 10)
 
 
+def test_search_beats_best_fit_with_all_lengths():
+    counts = {n: 41 if 150 <= n < 400 else 1 for n in range(1, 1025)}
+    plan = plan_sequences(counts, 1024)
+    taken = Counter()
+    for filling, times in plan:
+        assert sum(filling) <= 1024 and times > 0
+        taken.update({n: times * filling.count(n) for n in set(filling)})
+    assert taken == counts and size(plan) < size(best_fit(counts, 1024)) - 50
+
+
 def check_packing(rows, texts, capacity):
     library = Tokenizer.from_file(vocabulary_file())
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
