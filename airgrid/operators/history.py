@@ -46,10 +46,19 @@ def merge_history(stored: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("r
                   origin: str = "new") -> DataFrame:
     """Upsert: stored rows whose (keys, period) the new data does not have, plus the new rows.
     Both frames carry HISTORY_COLUMNS; the result adds `origin`: `origin` for new rows, and for
-    stored ones what they carry already, or else 'history'."""
-    before = F.col("origin") if "origin" in stored.columns else F.lit("history").alias("origin")
-    touched = new.select(*keys, "period").distinct()
-    kept = stored.join(touched, [*keys, "period"], "left_anti")
+    stored ones what they carry already, or else 'history'.
+
+    Where the stored rows of a period came by an earlier merge of the same origin, the greater
+    batch_id keeps the period, so the order in which batches are merged does not matter."""
+    by = [*keys, "period"]
+    if "origin" in stored.columns:
+        before = F.col("origin")
+        held = (stored.where(F.col("origin") == origin).groupBy(*by).agg(F.max("batch_id").alias("_held")))
+        new = (new.join(held, by, "left").where(F.col("_held").isNull() | (F.col("batch_id") >= F.col("_held")))
+               .drop("_held"))
+    else:
+        before = F.lit("history").alias("origin")
+    kept = stored.join(new.select(*by).distinct(), by, "left_anti")
     return (kept.select(*HISTORY_COLUMNS, before)
             .unionByName(new.select(*HISTORY_COLUMNS, F.lit(origin).alias("origin"))))
 

@@ -18,6 +18,7 @@ from airgrid.rules import Rules
 from airgrid.session import new_run_dir
 from airgrid.sources.sheets import SheetDecode, clean_from_sheets, header_locate, numeric_coerce, sheet_unpivot
 from airgrid.sources.tables import sheet_rows
+from airgrid.sources.workbook import workbook_scan
 
 READING_COLUMNS = ["batch_id", "station", "pollutant", "unit", "ts", "value", "status", "has_status", "row_no"]
 
@@ -85,6 +86,16 @@ def ingest(spark: SparkSession, sheets: DataFrame, rules: Rules, out: str) -> di
     return paths
 
 
+def ingest_workbooks(spark: SparkSession, source: str, rules: Rules, out: str) -> dict[str, str]:
+    """Read every workbook of the folder `source` and write what `ingest` writes below `out`.
+
+    The files are decoded once, to `grids`; whether a time or value was stored as a typed cell
+    or as text makes no difference."""
+    grids = workbook_scan(spark, source)
+    grids.write.parquet(f"{out}/grids")
+    return ingest(spark, spark.read.schema(grids.schema).parquet(f"{out}/grids"), rules, out)
+
+
 def ingested_plan(spark: SparkSession, folder: str, rules: Rules, paths: dict[str, str]) -> FeedPlan:
     """Report stages over ingested sheet readings; each sheet is its own batch, its grid running
     from the first to the last surviving data-row timestamp (any series) of the profile."""

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from airgrid.operators import history as hist
 from airgrid.session import new_run_dir
@@ -89,3 +90,59 @@ def test_write_reports_job(spark, tiny):
         assert written.count() == getattr(plan, report).count()
     daily = spark.read.parquet(paths["nom_daily"]).select("day", "day_text").limit(5).collect()
     assert all(r["day"].isoformat() == r["day_text"] for r in daily)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["_apply", "add_series"])
+def test_merge_stopped_during_the_swap_is_finished_later(spark, monkeypatch, step):
+    store = HistoryStore(spark, new_run_dir(spark, "test_store"))
+    store.seed(_rows(spark, [(1, "BINE", 10.0, "a"), (30, "BINE", 7.0, "a")]))
+
+    def stop(*args):
+        raise Stopped
+    with monkeypatch.context() as m:
+        m.setattr(store, step, stop)
+        with pytest.raises(Stopped):
+            store.upsert(_rows(spark, [(1, "UTP", 5.0, "b")]))
+    store.upsert(_rows(spark, [(30, "UTP", 6.0, "b")]))
+    store.upsert(_rows(spark, []))
+    assert sorted((r.station, r.concentration) for r in store.read().collect()) == [("UTP", 5.0), ("UTP", 6.0)]
+    # A series stays known when later runs leave nothing of it.
+    assert sorted(r.station for r in store.series().collect()) == ["BINE", "UTP"]
+
+
+def test_merge_stopped_before_its_result_is_complete_changes_nothing(spark, monkeypatch):
+    store = HistoryStore(spark, new_run_dir(spark, "test_store"))
+    store.seed(_rows(spark, [(1, "BINE", 10.0, "a")]))
+
+    def stop(*args):
+        raise Stopped
+    with monkeypatch.context() as m:
+        m.setattr("airgrid.sources.history_store.write_file", stop)
+        with pytest.raises(Stopped):
+            store.upsert(_rows(spark, [(1, "UTP", 5.0, "b")]))
+    store.recover()
+    assert [r.station for r in store.read().collect()] == ["BINE"]
+
+
+def test_order_of_merges_does_not_matter(spark):
+    found = []
+    for order in ("bc", "cb", "bcb"):
+        store = HistoryStore(spark, new_run_dir(spark, "test_store"))
+        store.seed(_rows(spark, [(1, "BINE", 1.0, "z"), (2, "BINE", 1.0, "z")]))
+        for batch in order:
+            hours = [(1, batch, 2.0, batch)] + ([(2, "b", 3.0, "b")] if batch == "b" else [])
+            store.upsert(_rows(spark, hours))
+        found.append(sorted((r.period.hour, r.station, r.batch_id) for r in store.read().collect()))
+    assert found == [[(1, "c", "c"), (2, "b", "b")]] * 3
+
+
+def test_files_do_not_overlap_in_time(spark):
+    store = HistoryStore(spark, new_run_dir(spark, "test_store"))
+    store.seed(_rows(spark, [(h, s, 1.0, "a") for h in range(72) for s in ("BINE", "UTP")]).repartition(5))
+    spans = [(r.lo, r.hi) for r in store.read().withColumn("file", F.input_file_name()).groupBy("file").agg(
+        F.min("period").alias("lo"), F.max("period").alias("hi")).orderBy("lo").collect()]
+    assert len(spans) > 3 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))

@@ -18,8 +18,8 @@ def test_reports_stay_in_the_jvm(spark, tiny):
 def test_windows_follow_a_single_exchange_by_series(spark, tiny):
     p = FeedPlan(spark, tiny)
     plan = p.windowed._jdf.queryExecution().executedPlan().toString()
-    # The map-side-combined dedup, the batch bounds aggregate and one exchange by series.
-    assert plan.count("Exchange hashpartitioning") == 3
+    # The map-side-combined dedup and one exchange by series; the batch bounds are stored beforehand.
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "BroadcastHashJoin" in plan
     assert plan.count("Window [") == 2
 
