@@ -19,12 +19,14 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def write_report(rows: DataFrame, target: str) -> None:
+    """Write a report in place of whatever report `target` holds, all of its months included."""
     period = "ts" if "ts" in rows.columns else "day"
     out = rows
     if period == "day":
         out = out.withColumn("day_text", F.date_format("day", "yyyy-MM-dd"))
     (spread_by(out.withColumn("month", F.date_format(F.col(period), "yyyy-MM")),
-     "month").sortWithinPartitions("month", period).write.mode("overwrite").partitionBy("month").parquet(target))
+     "month").sortWithinPartitions("month", period).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("month").parquet(target))
 
 
 def read_report(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

@@ -78,7 +78,8 @@ def ingest(spark: SparkSession, sheets: DataFrame, rules: Rules, out: str) -> di
     paths = {name: f"{out}/{name}" for name in ("readings", "quarantine", "profile")}
     try:
         (spread_by(d.readings().withColumn("day", F.to_date("ts")), "day").sortWithinPartitions("day", "ts")
-         .write.mode("overwrite").partitionBy("day").parquet(paths["readings"]))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day")
+         .parquet(paths["readings"]))
         d.rejected().write.mode("overwrite").parquet(paths["quarantine"])
         d.profile().write.mode("overwrite").parquet(paths["profile"])
     finally:
