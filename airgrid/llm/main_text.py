@@ -30,8 +30,12 @@ THRESHOLD = 0.25
 # Share of a page's prose that its text's element holds; the rest may be stray lines, such as a legal notice.
 PROSE_SHARE = 0.9
 
+# Drawings end at their own slash, at their end tag or, if that is missing, where the page's text goes on.
+DRAWING = (r"<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*(?:/>|>.*?(?:</svg\s*>|\Z|(?=</?(?:p|div|span|h[1-6]|[uod]l|li|d[dt]|table|t[rdh]|"
+           r"section|article|main|header|footer|nav|aside|figure|blockquote|form|button|body|html)\b)))")
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|" + DRAWING +
+    r"|<(script|style|noscript|template|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*+)([^<>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*+)*+)>|<[!?][^<>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"\w")
@@ -54,6 +58,9 @@ TEXT_NAMES = set("ad ads advert adverts advertisement sponsor sponsored promo co
                  "modal newsletter subscribe related comment comments respond reply replies disqus".split())
 OTHER_NAMES = TEXT_NAMES | set("banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer share social login "
                                "search pagination".split())
+# Names that are also words of articles, such as `market-share`; within one they set only short or linked text apart.
+TOPIC_NAMES = set("menu share social search".split())
+SHORT_TEXT = 80
 HEADERS = {"header", "masthead"}
 # Names such as `has-sidebar` tell what stands beside or in an element, not what it is.
 BESIDE = re.compile(r"(?<![a-z])(?:has|no|with|without)[_-]+[a-z]+")
@@ -71,6 +78,7 @@ class Mark(NamedTuple):
     """A part that its name or a form sets apart, within the part `outer`."""
     outer: int
     has_own_text: bool
+    may_be_topic: bool
 
 
 class Block(NamedTuple):
@@ -93,7 +101,8 @@ def _opened(tag: str, attributes: str, parent: Element, paths: dict[tuple[int, s
     mark = parent.mark
     if tag not in ("html", "body", "article", "main") and (
             tag == "form" or names & OTHER_NAMES or (not article and names & HEADERS)):
-        marks.append(Mark(mark, bool(names & TEXT_NAMES)))
+        topic = bool(article) and tag != "form" and not names & (OTHER_NAMES - TOPIC_NAMES)
+        marks.append(Mark(mark, bool(names & TEXT_NAMES), topic))
         mark = len(marks) - 1
     return Element(tag, path, other, mark, article)
 
@@ -103,7 +112,8 @@ def _set_apart(marks: list[Mark], blocks: list[tuple[int, Block]], articles: set
 
     `blocks` come with their marks; `articles` are the marks that article elements stand in. An article outside all
     marks is the page's own, and all marks hold. Else a part around an article, or with most of the page's prose, is a
-    wrapper. Comments and other parts with text of their own are so only if no other prose is left."""
+    wrapper. Comments and other parts with text of their own are so only if no other prose is left. Within an article, a
+    name that may be its topic does not set sentences apart."""
     apart = [False] + [True] * (len(marks) - 1)
     prose, holds = [0] * len(marks), [i in articles for i in range(len(marks))]
     for mark, block in blocks:
@@ -123,6 +133,11 @@ def _set_apart(marks: list[Mark], blocks: list[tuple[int, Block]], articles: set
         if not found and not free and apart[i] and not apart[mark.outer] and (
                 holds[i] or 2 * whole[i] > whole[0]):
             apart[i], free, found = False, free + prose[i], i in articles
+    told = {mark for mark, block in blocks
+            if len(block.text) > SHORT_TEXT and PUNCTUATION.search(block.text) and not block.is_link}
+    for i, mark in enumerate(marks):
+        if mark.may_be_topic and i in told and not apart[mark.outer]:
+            apart[i] = False
     return apart
 
 
@@ -177,7 +192,7 @@ def text_blocks(page: str) -> list[Block]:
     """Blocks of text that may belong to the article, with their tag paths and the group each path is smoothed in."""
     root = Element("", 0, False, 0, 0)
     paths: dict[tuple[int, str], int] = {}
-    marks, articles = [Mark(0, False)], set()
+    marks, articles = [Mark(0, False, False)], set()
     stack, blocks, parts, at = [root], [], [], 0
     # Parents and tags of all elements, and the numbers of the open ones.
     outer, tags, numbers = [0], [""], [0]

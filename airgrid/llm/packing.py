@@ -8,9 +8,9 @@ the corpus, so the plan is made from it alone, by bin completion: take the
 longest piece left, list the fillings of the room beside it that no other
 filling dominates, and branch on them, least waste first. A filling is used as
 often as the counts allow at once. Best-fit gives the first incumbent, and a
-branch whose waste cannot beat the incumbent is dropped. With many lengths the
-search covers the sequences that best-fit leaves worst filled, and more of the
-others as long as that saves none.
+branch whose waste cannot beat the incumbent is dropped. The search goes on from the
+sequences that are worst filled, and takes in more of the others as long as that saves
+none.
 
 Pieces then look up their place by their rank among those of equal length. Ranks
 come from counts in small buckets, so a length that a third of all pieces share
@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections import defaultdict
+from bisect import bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,10 @@ from airgrid.llm.tables import documents, stage
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 BUCKET_PIECES = 50_000
+# Steps of the search for a better plan after its first complete one.
 SEARCH_STEPS = 500
-FILLINGS = 24
+# About as many sequences are planned at a time when a plan is repeated.
+FRACTION = 2000
 
 Filling = tuple[int, ...]
 Pattern = tuple[Filling, int]
@@ -103,54 +107,69 @@ def _take(filling: Filling, times: int, left: dict[int, int]) -> None:
 def best_fit(left: dict[int, int], capacity: int) -> list[Pattern]:
     """Fills each sequence with the longest piece left, then again and again the longest that fits."""
     left, plan = {n: c for n, c in left.items() if c}, []
-    while left:
-        room, filling, counts = capacity, [], dict(left)
-        for n in sorted(left, reverse=True):
-            fits = min(room // n, counts[n])
+    lengths = sorted(left)
+    while lengths:
+        room, filling, at = capacity, [], len(lengths)
+        while at := bisect_right(lengths, room, 0, at):
+            n = lengths[at - 1]
+            fits = min(room // n, left[n])
             filling += [n] * fits
             room -= n * fits
+            at -= 1
         times = _times(tuple(filling), left)
         plan.append((tuple(filling), times))
         _take(tuple(filling), times, left)
-        left = {n: c for n, c in left.items() if c}
+        for n in set(filling):
+            if not left[n]:
+                del lengths[bisect_right(lengths, n) - 1]
     return plan
 
 
-def _dominated(filling: Filling, room: int, lengths: np.ndarray) -> bool:
+def _dominated(filling: Filling, slack: int, present: int) -> bool:
     """Whether one longer piece could stand for some pieces of `filling` and still fit.
 
-    The pieces it frees can then go wherever it would have gone."""
-    slack = room - sum(filling)
-    for size in range(1, min(len(filling), 4) + 1):
-        for some in combinations(filling, size):
-            total = sum(some)
-            first = total + (size == 1)
-            at = np.searchsorted(lengths, first)
-            if at < len(lengths) and lengths[at] <= total + slack:
-                return True
-    return False
-
-
-def fillings(left: dict[int, int], room: int) -> list[Filling]:
-    """Undominated fillings of `room`, least waste first; the search looks at the fullest ones."""
-    lengths = np.array(sorted(n for n, c in left.items() if c and n <= room))
-    if not len(lengths):
-        return [()]
-    found: list[Filling] = []
-    open_branches, looked = [((), room, len(lengths))], 0
-    while open_branches and looked < 40 * FILLINGS and len(found) < FILLINGS:
-        chosen, space, limit = open_branches.pop()
-        looked += 1
-        top = min(limit, int(np.searchsorted(lengths, space, "right")))
-        fitting = [int(n) for n in lengths[max(0, top - 6):top] if left[int(n)] > chosen.count(int(n))]
-        if not fitting:
-            if chosen and not _dominated(chosen, room, lengths):
-                found.append(chosen)
-            continue
-        for n in fitting:
-            open_branches.append(((*chosen, n), space - n, int(np.searchsorted(lengths, n, "right"))))
-    longest = int(lengths[-1])
-    return sorted(set(found), key=lambda f: (room - sum(f), len(f))) or [(longest,)]
+    The pieces it frees can then go wherever it would have gone. Bit n of `present` is set if
+    there are pieces of length n."""
+    one, more = 0, 0  # sums of one and of several pieces, as bits
+    for n in filling:
+        more |= more << n | one << n
+        one |= 1 << n
+    within, reach = present >> 1, 1  # sums that some length exceeds by 1 to `slack`
+    if slack:
+        while reach < slack:
+            step = min(reach, slack - reach)
+            within |= within >> step
+            reach += step
+    else:
+        within = 0
+    return bool(one & within or more & (within | present))
+
+
+def fillings(left: dict[int, int], lengths: list[int], present: int, room: int) -> Iterator[Filling]:
+    """Undominated fillings of `room` with pieces that are `left`, least waste first.
+
+    Each length that fits begins one filling, which the longest pieces that still fit complete."""
+    fitting = np.array(lengths[:bisect_right(lengths, room)])
+    if not len(fitting):
+        yield ()
+        return
+    counts = np.array([left[n] for n in lengths[:len(fitting)]])
+    at, rest = np.arange(len(fitting)), np.full(len(fitting), room)
+    places, times = [], []
+    while True:
+        taken = np.where(at >= 0, np.minimum(rest // fitting[at], counts[at]), 0)
+        if not taken.any():
+            break
+        rest = rest - taken * fitting[at]
+        places.append(at)
+        times.append(taken)
+        # Only shorter pieces follow.
+        at = np.maximum(np.minimum(at, np.searchsorted(fitting, rest, "right")) - 1, -1)
+    pieces = np.sum(times, axis=0)
+    for i in np.lexsort([pieces, rest]):
+        filling = tuple(int(fitting[p[i]]) for p, t in zip(places, times) for _ in range(t[i]))
+        if not _dominated(filling, int(rest[i]), present):
+            yield filling
 
 
 def _least_sequences(counts: dict[int, int], capacity: int) -> int:
@@ -159,6 +178,10 @@ def _least_sequences(counts: dict[int, int], capacity: int) -> int:
     return max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
 
 
+def _sequences(plan: list[Pattern]) -> int:
+    return sum(times for _, times in plan)
+
+
 def _worst_filled(plan: list[Pattern], size: int) -> tuple[list[Pattern], list[Pattern]]:
     """The `size` least filled sequences of `plan`, and the others."""
     worst, others = [], []
@@ -170,22 +193,18 @@ def _worst_filled(plan: list[Pattern], size: int) -> tuple[list[Pattern], list[P
     return worst, others
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
-    """Fillings and how many sequences use each, together taking exactly `counts` pieces of each length.
-
-    `steps` bounds each search for a better plan; any plan it returns is whole."""
+def _improved(counts: dict[int, int], capacity: int, steps: int) -> list[Pattern]:
+    """The plan of a search over all pieces, whose worst filled sequences are planned anew as long as that saves some."""
     best = _searched(counts, capacity, steps)
-    lower, size = _least_sequences(counts, capacity), 4
-    n_sequences = sum(times for _, times in best)
-    # A search adds one filling a step, so a larger part could not be finished.
-    while n_sequences > lower and size <= min(steps // 2, n_sequences):
+    lower, size, n_sequences = _least_sequences(counts, capacity), 4, _sequences(best)
+    while n_sequences > lower and size <= n_sequences:
         worst, others = _worst_filled(best, size)
-        part: dict[int, int] = defaultdict(int)
+        part: Counter[int] = Counter()
         for filling, times in worst:
             for n in filling:
                 part[n] += times
-        better = _searched(part, capacity, steps)
-        saved = size - sum(times for _, times in better)
+        better = _searched(part, capacity, steps // 10)
+        saved = size - _sequences(better)
         if saved > 0:
             best, n_sequences = others + better, n_sequences - saved
         else:
@@ -193,44 +212,77 @@ def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
     return best
 
 
+def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Pattern]:
+    """Fillings and how many sequences use each, together taking exactly `counts` pieces of each length.
+
+    Large counts are planned for a fraction of the pieces, and that plan is repeated; the pieces
+    that remain have a plan of their own. So a corpus of the same make-up needs no more
+    sequences for its size when it grows. `steps` bounds the search that follows the first
+    complete plan; any plan is whole."""
+    counts = {n: c for n, c in counts.items() if c}
+    common = gcd(*counts.values()) if counts else 1
+    counts = {n: c // common for n, c in counts.items()}
+    best, least = _improved(counts, capacity, steps), _least_sequences(counts, capacity)
+    share = 1 << max(0, (_sequences(best) // FRACTION).bit_length() - 1)
+    if share > 1 and _sequences(best) > least:
+        part = _improved({n: c // share for n, c in counts.items() if c >= share}, capacity, steps)
+        rest = _improved({n: c % share for n, c in counts.items() if c % share}, capacity, steps)
+        best = min(best, [(f, times * share) for f, times in part] + rest, key=_sequences)
+    return [(filling, times * common) for filling, times in best]
+
+
 def _searched(counts: dict[int, int], capacity: int, steps: int) -> list[Pattern]:
-    """The best plan that bin completion finds within `steps`, or else that of best-fit."""
+    """The best plan that bin completion finds, or else that of best-fit."""
     total = sum(n * c for n, c in counts.items())
     lower = _least_sequences(counts, capacity)
     best = best_fit(counts, capacity)
-    best_size = sum(times for _, times in best)
+    best_size = _sequences(best)
 
-    left, plan, used, waste = dict(counts), [], 0, 0
+    left, plan, used, waste, complete = dict(counts), [], 0, 0, False
+    lengths = sorted(left)
     branches: list[Iterator[Filling]] = []
-    while steps > 0 and best_size > lower:
-        steps -= 1
-        longest = max((n for n, c in left.items() if c), default=0)
-        if longest and waste <= (best_size - 1) * capacity - total:
-            left[longest] -= 1
-            options = fillings(left, capacity - longest)
-            left[longest] += 1
-            branches.append(iter([(longest, *f) for f in options]))
+
+    def change(filling: Filling, times: int) -> None:
+        """Add (or, if negative, undo) sequences of a filling."""
+        nonlocal used, waste
+        for n in set(filling):
+            if not left[n]:
+                insort(lengths, n)
+            left[n] -= times * filling.count(n)
+            if not left[n]:
+                del lengths[bisect_right(lengths, n) - 1]
+        used, waste = used + times, waste + times * (capacity - sum(filling))
+
+    while best_size > lower and steps > 0:
+        steps -= complete
+        # No plan that goes on from here wastes less, so it can't be smaller than the best one.
+        hopeless = waste > (best_size - 1) * capacity - total
+        if lengths and not hopeless:
+            longest = lengths[-1]
+            change((longest,), 1)
+            options = fillings(left, lengths, sum(1 << n for n in lengths), capacity - longest)
+            first = next(options, ())
+            change((longest,), -1)
+            branches.append((longest, *f) for f in chain([first], options))
         else:
-            if not longest and used < best_size:
+            if not lengths and used < best_size:
                 best, best_size = list(plan), used
-            if not plan:
-                break
-            filling, times = plan.pop()
-            _take(filling, -times, left)
-            used, waste = used - times, waste - times * (capacity - sum(filling))
+            complete = True
         # Go on with the next filling of the deepest branch that has one.
-        while branches and (filling := next(branches[-1], None)) is None:
-            branches.pop()
-            if plan:
+        fresh = bool(lengths) and not hopeless
+        while branches:
+            if not fresh:
                 undone, times = plan.pop()
-                _take(undone, -times, left)
-                used, waste = used - times, waste - times * (capacity - sum(undone))
+                change(undone, -times)
+            if (filling := next(branches[-1], None)) is not None:
+                break
+            branches.pop()
+            fresh = False
         if not branches:
             break
         times = _times(filling, left)
         plan.append((filling, times))
-        _take(filling, times, left)
-        used, waste = used + times, waste + times * (capacity - sum(filling))
+        change(filling, times)
     return best
 
 

@@ -1,8 +1,8 @@
 """Word shingles of many texts at once, as 64-bit hashes.
 
-A-Z count as a-z, and words are what ASCII white space separates. The hashes of
-all words of a batch come from one running sum over its bytes, so there is no
-step per word in Python.
+A-Z count as a-z, and words are what ASCII white space separates. A word's hash is the
+sum of a scrambled number for each of its bytes at its place in the word, so the hashes of
+all words of a batch come from one running sum, without a step per word in Python.
 """
 
 from __future__ import annotations
@@ -10,14 +10,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
 BATCH_BYTES = 1 << 20
 
-_rng = np.random.default_rng(20240229)
-_byte_codes = _rng.integers(1, 2**64, 256, np.uint64)
-_byte_codes[ord("A"):ord("Z") + 1] = _byte_codes[ord("a"):ord("z") + 1]
 _is_space = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-_place_codes = _rng.integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
+_lower = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)
+_place_codes = np.random.default_rng(20240229).integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -27,27 +24,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_up, _down = _powers(int(BASE), BATCH_BYTES), _powers(pow(int(BASE), -1, 2**64), BATCH_BYTES)
-
-
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of `texts`, and where each text's words end."""
-    global _up, _down
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
-    if len(data) > len(_up):
-        _up, _down = _powers(int(BASE), len(data)), _powers(pow(int(BASE), -1, 2**64), len(data))
     space = _is_space[data]
     change = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = change[::2], change[1::2]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_byte_codes[data] * _up[:len(data)])])
+    index = np.arange(len(data))
+    place = index - np.maximum.accumulate(np.where(space, index, -1))
+    codes = mix((place.astype(np.uint64) << np.uint64(8)) + _lower[data])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return mix((sums[ends] - sums[starts]) * _down[starts]), np.searchsorted(starts, text_ends)
+    return mix(sums[ends] - sums[starts]), np.searchsorted(starts, text_ends)
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:

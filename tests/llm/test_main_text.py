@@ -56,6 +56,24 @@ def test_short_blocks_of_pages_without_an_article_element():
         assert [t for t in got if len(t) < 100 and t != "Part"] == texts, page
 
 
+def test_drawings_without_an_end_tag():
+    for drawing in ("<svg class='icon' viewBox=\"0 0 9 9\"/>", '<svg><path d="M0"/><text>drawn</text></svg>',
+                    '<svg width=9><title>Icon</title><path d="M0 0">', '<svg><g><a href="x"><text>map</text></a></g></svg>'):
+        page = f"<article><h1>A {drawing}title</h1><p>The first, {drawing}</p><p>and the second, sentence.</p></article>"
+        assert main_text(page).split("\n\n")[1:] == ["The first,", "and the second, sentence."], drawing
+        assert main_text(page.replace(f"{drawing}title", "title")).startswith("A title\n\n")
+
+
+def test_sections_named_after_their_topic():
+    told = "The company held a third of it in spring, and a good deal more of it by the end of the year."
+    for name in ("market-share", "job-search", "tasting-menu", "social_history"):
+        part = f'<section id="{name}"><h2>A part</h2><p>{told}</p></section>'
+        bar = f'<div class="{name}"><a href=x>Send, now</a> <a href=y>Print</a></div><ul class="share"><li>Share this.</ul>'
+        assert main_text(f"<article><p>{told}</p>{part}{bar}</article>") == f"{told}\n\nA part\n\n{told}", name
+        hidden = f'<div class="comments">{part}</div>'
+        assert main_text(f"<article><p>{told}</p>{hidden}</article>") == told
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "plain, text < 3", 1), (4, "u", "<p>" * 20_000 + "x", 1),
             (5, "u", "<nav>only</nav>", 1), (6, "u", "<article><p>cut off in the mid", 1), (7, "u", "<div" * 9000, 1)]

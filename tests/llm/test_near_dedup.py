@@ -70,3 +70,13 @@ def test_dropping_and_empty_table(spark):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 2, 4}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_words_that_defeat_polynomial_hashes(spark):
+    """A Thue-Morse word and its complement agree in every polynomial hash modulo a power of two."""
+    bits = [0]
+    for _ in range(11):
+        bits += [1 - x for x in bits]
+    texts = ["".join("ab"[x ^ y] for x in bits) for y in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.kept for r in near_duplicates(docs).collect())

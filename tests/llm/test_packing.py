@@ -47,6 +47,14 @@ def test_search_beats_best_fit_with_all_lengths():
     assert taken == counts and size(plan) < size(best_fit(counts, 1024)) - 50
 
 
+def test_larger_counts_need_no_more_sequences_for_their_size():
+    rng = random.Random(5)
+    counts = {n: rng.randrange(1, 12) for n in range(1, 1025)}
+    least = size(plan_sequences(counts, 1024))
+    for times in (4, 16):
+        assert size(plan_sequences({n: c * times for n, c in counts.items()}, 1024)) <= times * least
+
+
 def check_packing(rows, texts, capacity):
     library = Tokenizer.from_file(vocabulary_file())
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
