@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.llm.tables import WHITE_SPACE, documents, stage
+from airgrid.llm.tables import WHITE_SPACE, documents, rows_near, stage
 
 
 def normalised(text: Column) -> Column:
@@ -56,9 +56,9 @@ def _separate_collisions(docs: DataFrame, keyed: DataFrame, repeated: DataFrame,
 
     Grouping by the text itself compares bytes. A variant is the digest of a
     text, needed only where a hash has more than one text."""
-    suspects = keyed.join(repeated, "content_hash", "left_semi").select("doc_id").distinct()
+    suspects = stage(keyed.join(repeated, "content_hash", "left_semi").select("doc_id").distinct(), "exact-suspects")
     normal = normalised(F.col("text"))
-    variants = (docs.join(suspects, "doc_id", "left_semi")
+    variants = (rows_near(docs, suspects).join(suspects, "doc_id", "left_semi")
                 .select(content_hash(normal).alias("content_hash"), normal.alias("normal"))
                 .groupBy("content_hash", "normal").agg(F.count("*").alias("copies")))
     collided = stage(variants.groupBy("content_hash").count().filter("count > 1").select("content_hash"),

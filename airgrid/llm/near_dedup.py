@@ -75,17 +75,23 @@ def signatures(sets: list[np.ndarray], places: int) -> np.ndarray:
     return lowest
 
 
-def _in_portions(sets: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """`sets` in order, cut where a portion has SIGNED_AT_ONCE elements."""
-    portion, size = [], 0
-    for s in sets:
-        if portion and size + len(s) > SIGNED_AT_ONCE:
-            yield portion
-            portion, size = [], 0
-        portion.append(s)
-        size += len(s)
-    if portion:
-        yield portion
+def signature_table(sets: list[np.ndarray], places: int) -> np.ndarray:
+    """Signatures of `sets`, worked out for SIGNED_AT_ONCE elements at a time.
+
+    An element's values do not depend on its set, so parts of a large set are signed apart and the
+    lowest values taken."""
+    table = np.full((len(sets), places), np.iinfo(np.uint64).max, np.uint64)
+    portion, owners, size = [], [], 0
+    parts = [(i, s[k:k + SIGNED_AT_ONCE]) for i, s in enumerate(sets) for k in range(0, len(s), SIGNED_AT_ONCE)]
+    for i, part in [*parts, (None, None)]:
+        if portion and (i is None or size + len(part) > SIGNED_AT_ONCE):
+            np.minimum.at(table, owners, signatures(portion, places))
+            portion, owners, size = [], [], 0
+        if i is not None:
+            portion.append(part)
+            owners.append(i)
+            size += len(part)
+    return table
 
 
 def _signed(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +101,7 @@ def _signed(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
     for batch in batches:
         for part, texts in text_batches(batch):
             sets = shingle_sets(texts, words)
-            table = np.concatenate([signatures(portion, bands * rows) for portion in _in_portions(sets)])
+            table = signature_table(sets, bands * rows)
             keys = mix((table.reshape(-1, bands, rows) * codes).sum(2) + band_codes).view(np.int64)
             sums = [np.array([mix(s ^ np.uint64(salt)).sum() for s in sets], np.uint64).view(np.int64) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(

@@ -58,6 +58,14 @@ def test_signatures_estimate_similarity():
     assert (small[0] == small[1]).all() and not (small[0] == small[2]).any()
 
 
+def test_large_sets_are_signed_in_parts(monkeypatch):
+    rng = np.random.default_rng(2)
+    sets = [rng.integers(0, 2**63, n).astype(np.uint64) for n in (3, 0, 500, 40, 1)]
+    want = signatures(sets, 30)
+    monkeypatch.setattr(near_dedup, "SIGNED_AT_ONCE", 64)
+    assert (near_dedup.signature_table(sets, 30) == want).all() and near_dedup.signature_table([], 30).shape == (0, 30)
+
+
 def test_bands_miss_at_most_one_in_a_million():
     for percent in (50, 80, 85, 95, 100):
         bands, rows = banding(percent)
