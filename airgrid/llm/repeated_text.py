@@ -33,7 +33,8 @@ from airgrid.llm.tables import documents, rows_near, stage
 LENGTH = 200
 HEAD = 100
 STARTS = LENGTH - HEAD + 1
-HEAD_SUFFIXES = 2000
+# Different surroundings of one head that a task compares: 3.3 million runs, about 150 MB.
+HEAD_SUFFIXES = 1 << 15
 COMPARED_AT_ONCE = 2000
 
 BASE = 0x9E3779B97F4A7C15
@@ -144,8 +145,13 @@ def _around(before: list[bytes], suffixes: list[bytes]) -> tuple[np.ndarray, np.
 
 
 def _repeats(columns: dict[str, list]) -> pa.RecordBatch:
-    """For each suffix the bytes of its text that repeated runs around it cover."""
-    hashes, row, start = _around(columns["before"], columns["suffix"])
+    """For each suffix the bytes of its text that repeated runs around it cover. Bytes are hashed a portion at a time."""
+    found = []
+    for at in range(0, len(columns["suffix"]), COMPARED_AT_ONCE):
+        some = slice(at, at + COMPARED_AT_ONCE)
+        hashes, row, start = _around(columns["before"][some], columns["suffix"][some])
+        found.append((hashes, row + at, start))
+    hashes, row, start = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.argsort(hashes)
     same = hashes[order[1:]] == hashes[order[:-1]]
     again = np.zeros(len(hashes), bool)
@@ -232,7 +238,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = kinds.groupBy("head").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     compared = stage(kinds.join(shared, "head").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(
         F.struct("first.place", "head", (F.col("kinds") > HEAD_SUFFIXES).alias("crowded"))).alias("anchors")), "compared")
-    suffixes = rows_near(texts, compared).join(compared, "doc_id").mapInArrow(
+    # Both steps that need the texts are part of one query, which moves them once: a sort-merge join at any size, with
+    # nothing before it that would make the two differ.
+    suffixes = texts.join(compared.hint("merge"), "doc_id").mapInArrow(
         _suffixes, "doc_id long, place int, head long, crowded boolean, before binary, suffix binary")
     met = (suffixes.filter("not crowded").select("doc_id", "place", "before", "suffix")
            .repartitionByRange(F.substring("suffix", 1, HEAD)).sortWithinPartitions("suffix")
@@ -240,9 +248,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = suffixes.filter("crowded").mapInArrow(_runs, "doc_id long, head long, run long, start long")
     again = runs.groupBy("head", "run").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     counted = runs.join(again, ["head", "run"]).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    spans = stage(whole.union(met).union(counted).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    cut = (rows_near(texts, spans).join(spans, "doc_id")
+    spans = whole.union(met).union(counted).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    cut = (texts.join(spans.hint("merge"), "doc_id")
            .mapInArrow(_cut, "doc_id long, n_removed long, n_spans long, kept binary")
            .select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
     whole = F.col("copies").isNotNull() & (F.col("n_bytes") >= LENGTH)
