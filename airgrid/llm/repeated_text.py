@@ -224,7 +224,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                          "surroundings array<long>, places array<int>"), "anchors")
     copies = stage(read.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
                    .filter("copies > 1"), "copies")
-    single = (read.join(copies, "text_sha256", "left").filter("copies is null or doc_id = first_id")
+    # Anchors of texts that surely have no copy stay where they are.
+    firsts = rows_near(read, copies, "text_sha256").join(copies, "text_sha256", "left").filter(
+        "copies is null or doc_id = first_id").select(read.columns)
+    single = (rows_near(read, copies, "text_sha256", "left_anti").union(firsts)
               .select("doc_id", "n_bytes", F.explode(F.arrays_zip("heads", "surroundings", "places")).alias("a"))
               .select("doc_id", "n_bytes", F.col("a.heads").alias("head"), F.col("a.surroundings").alias("around"),
                       F.col("a.places").alias("place")))

@@ -17,14 +17,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def rows_near(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The `rows` whose `key` may be in `keys`, found without moving the others.
+def rows_near(rows: DataFrame, keys: DataFrame, key: str = "doc_id", how: str = "left_semi") -> DataFrame:
+    """The `rows` whose `key` may be in `keys`, found without moving the others; with `how` "left_anti", the others.
 
     Keys are reduced to marks, of which there are at most MARKS, so their table is safe
     to broadcast at any size. Joining the result with `keys` then shuffles few rows."""
     mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
     marks = F.broadcast(keys.select(mark.alias("_mark")).distinct())
-    return rows.join(marks, mark == F.col("_mark"), "left_semi")
+    return rows.join(marks, mark == F.col("_mark"), how)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
