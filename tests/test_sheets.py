@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from airgrid.sources.sheets import SheetDecode, header_locate, sheet_unpivot
+from airgrid.sources.sheets import SheetDecode, accepted_positions, header_locate, sheet_unpivot
 
 NBSP = " "
 GRID = [
@@ -63,3 +63,10 @@ def test_unpivot_keeps_every_station_cell(spark):
     assert [(r["pos"], r["station"], r["pollutant"], r["cell"], r["status"], r["has_status"]) for r in u] == [
         (1, "BINE", "O3", "41", "Ok", True), (3, "BINE", "TMP", "12", "Ok", True),
         (5, "UTP", "PM2.5", "18", None, False)]
+
+
+def test_header_cells_are_not_carried_by_every_row(spark, rules):
+    d = SheetDecode(_sheet(spark), rules)
+    assert not {"stations", "pollutants", "units", "columns", "positions"} & set(d.timed.columns)
+    accepted = accepted_positions(d.headers, rules).collect()
+    assert [(r["batch_id"], [e["pos"] for e in r["accepted"]]) for r in accepted] == [("f.xlsx#0", [1, 5])]
