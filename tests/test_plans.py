@@ -44,3 +44,18 @@ def test_grid_without_broadcast_gives_the_same_rows(spark, tiny):
     a = sorted(tuple(r) for r in spread.select(*cols).collect())
     b = sorted(tuple(r) for r in p.grid.select(*cols).collect())
     assert a == b
+
+
+def test_reports_of_a_kind_share_one_pass_over_the_windows(spark, tiny):
+    from airgrid.operators import history as hist
+    from airgrid.plans.history import report_rows
+
+    p = FeedPlan(spark, tiny)
+    rows = report_rows(p, *hist.REPORTS)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 2 * p.windowed._jdf.queryExecution().executedPlan().toString().count("Window [")
+    for r in hist.REPORTS:
+        alone = hist.as_history(r, getattr(p, r), "ts" if r.endswith("hourly") else "day")
+        assert rows.schema.names == alone.schema.names
+        got = rows.where(rows.report == r)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, alone.collect()))
