@@ -59,3 +59,11 @@ def test_reports_of_a_kind_share_one_pass_over_the_windows(spark, tiny):
         assert rows.schema.names == alone.schema.names
         got = rows.where(rows.report == r)
         assert sorted(map(repr, got.collect())) == sorted(map(repr, alone.collect()))
+
+
+def test_jobs_that_read_results_repeatedly_compute_them_once(spark, tiny):
+    from airgrid.plans import history
+
+    for job in (history.rerun_diff,):
+        plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+        assert "readings.parquet" not in plan and "sequence(" not in plan
