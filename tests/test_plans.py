@@ -62,8 +62,8 @@ def test_reports_of_a_kind_share_one_pass_over_the_windows(spark, tiny):
 
 
 def test_jobs_that_read_results_repeatedly_compute_them_once(spark, tiny):
-    from airgrid.plans import history
+    from airgrid.plans import history, rollups
 
-    for job in (history.rerun_diff,):
+    for job in (history.rerun_diff, rollups.station_view_ica, rollups.station_view_nom):
         plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "readings.parquet" not in plan and "sequence(" not in plan
