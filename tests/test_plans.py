@@ -67,3 +67,13 @@ def test_jobs_that_read_results_repeatedly_compute_them_once(spark, tiny):
     for job in (history.rerun_diff, rollups.station_view_ica, rollups.station_view_nom):
         plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "readings.parquet" not in plan and "sequence(" not in plan
+
+
+def test_sheet_report_is_computed_once_for_its_network_worst(spark, tiny, monkeypatch):
+    from airgrid.operators import rollups
+    from airgrid.plans import sheets
+
+    given, worst = [], rollups.network_worst
+    monkeypatch.setattr(rollups, "network_worst", lambda rules, report, period: given.append(report) or worst(rules, report, period))
+    sheets.sheet_nom_hourly(spark, tiny)
+    assert len(given) == 1 and "Window [" not in given[0]._jdf.queryExecution().executedPlan().toString()
