@@ -5,12 +5,13 @@ import re
 import pytest
 
 from airgrid.operators import sizing
-from airgrid.plans import feed
+from airgrid.plans import feed, rollups
 
 
 @pytest.mark.parametrize("job, key", [
     (feed.clean_readings, "batch_id#, station#, pollutant#, ts#"), (feed.masked_readings, "batch_id#, station#, pollutant#, ts#"),
-    (feed.unit_convert, "batch_id#, station#, pollutant#, ts#"), (feed.regulatory_round, "batch_id#, station#, pollutant#, ts#")])
+    (feed.unit_convert, "batch_id#, station#, pollutant#, ts#"), (feed.regulatory_round, "batch_id#, station#, pollutant#, ts#"),
+    (feed.series_select, "batch_id#, msg_id#"), (rollups.feed_profile, "batch_id#, msg_id#")])
 def test_tasks_follow_the_number_of_readings(spark, tiny, monkeypatch, job, key):
     rows = spark.read.parquet(f"{tiny}/readings.parquet").count()
     for tasks in (20, 40):
